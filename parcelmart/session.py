@@ -24,6 +24,10 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Wide projections (typing 29 landed text columns) generate Java methods
+    # that the JIT refuses to compile above 8000 bytecodes; past that size,
+    # per-operator code generation is faster than one interpreted huge method.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
