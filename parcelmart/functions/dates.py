@@ -124,3 +124,9 @@ def truncate_minute(col: Column | str) -> Column:
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+def truncate_hour(col: Column | str) -> Column:
+    """Drop minutes and seconds of a wall-clock timestamp, keeping ``timestamp_ntz``."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

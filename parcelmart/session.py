@@ -81,3 +81,29 @@ def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) ->
     """A fresh, unique folder below the checkpoint root for one run's output."""
     root = checkpoint_root(spark, fallback)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``'s context.
+
+    Python UDFs refer to library classes by module name, so the workers must be
+    able to import the package.  A zip of it is added with ``addPyFile`` once
+    per context (clusters that install the package on every node do not need it).
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="parcelmart-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(out_dir, "parcelmart"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -63,3 +63,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    The stream source watches directories.  A table stored as a single file is
+    watched through a glob that matches exactly that file.
+    """
+    import os
+
+    if os.path.isfile(path):
+        head, last = path[:-1], path[-1]
+        return f"{head}[{last}]"
+    return path
