@@ -101,6 +101,37 @@ def delivery_report_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _empty(spark, DELIVERY_COLUMNS) if out is None else out
 
 
+def report_parts(report_line: DataFrame, prefix: str = BOOKING_REPORT_PREFIX) -> list[str]:
+    """Files of the newest dated folder below ``prefix`` (a bounded list of paths)."""
+    newest = newest_report_path(report_line, prefix)
+    if newest is None:
+        return []
+    folder = newest.rsplit("/", 1)[0] + "/"
+    rows = report_line.filter(F.col("file_path").startswith(folder)).select("file_path").distinct().collect()
+    return sorted(r["file_path"] for r in rows)
+
+
+def merge_report_parts(report_line: DataFrame, prefix: str = BOOKING_REPORT_PREFIX) -> DataFrame | None:
+    """The newest day's report parts appended by column name, each without its trailer.
+
+    Backslashes are removed from ``Booking ID`` before control characters are
+    scrubbed from every value; headers keep their landed names.
+    """
+    out = None
+    for path in report_parts(report_line, prefix):
+        records, names = report_records(report_line, path)
+        rows = drop_last_per_group(records, "file_path", "line_no")
+        cols = []
+        for i, n in enumerate(names):
+            v = F.col(f"_f{i}")
+            if n == "Booking ID":
+                v = F.translate(v, "\\", "")
+            cols.append(scrub_control_chars(v).alias(n))
+        part = rows.select(*cols)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def report_date_folder(path: str) -> str:
     """The ``yyyy-MM-dd`` folder a landed report sits in."""
     parts = path.split("/")
@@ -143,3 +174,11 @@ def branch_master(grid: DataFrame) -> DataFrame:
 def branch_master_ingest(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated corporate-branch master table from the fetched spreadsheet."""
     return branch_master(Tables(spark, root).branch_grid)
+
+
+def merge_booking_report_parts(spark: SparkSession, root: str) -> DataFrame:
+    """The newest day's split booking-report parts as one report, trailers removed."""
+    out = merge_report_parts(Tables(spark, root).report_line, BOOKING_REPORT_PREFIX)
+    if out is None:
+        return spark.createDataFrame([], "`Booking ID` string")
+    return out

@@ -79,6 +79,38 @@ def load_staging(spark: SparkSession, path: str, schema: str, sep: str = ";") ->
     return df.select(*out)
 
 
+def newest_file(spark: SparkSession, root: str, prefix: str = "") -> str | None:
+    """Path of the lexicographically greatest file below ``root`` (its dated folder included).
+
+    Only file names are listed (``binaryFile`` with the content column pruned);
+    one path reaches the driver.  ``prefix`` restricts the search to file names
+    starting with it.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path")
+    )
+    if prefix:
+        files = files.filter(F.substring_index(F.col("path"), "/", -1).startswith(prefix))
+    row = files.agg(F.max("path").alias("p")).first()
+    return row["p"] if row else None
+
+
+def read_latest_drop(spark: SparkSession, root: str, sep: str = ",") -> DataFrame | None:
+    """The newest landed file below ``root`` as text columns, with its folder and name."""
+    path = newest_file(spark, root)
+    if path is None:
+        return None
+    df = read_delimited(spark, path, sep)
+    return df.select(
+        F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "/", 1).alias("folder"),
+        F.col("_metadata.file_name").alias("file_name"),
+        *[F.col(f"`{c}`") for c in df.columns],
+    )
+
+
 def parse_header(line: str) -> list[str]:
     """Field names of one CSV header record."""
     rows = list(csv.reader(io.StringIO(line), skipinitialspace=True))
