@@ -101,7 +101,12 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="parcelmart-pkg-")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared and "://" not in shared:
+        out_dir = os.path.join(shared, f"parcelmart-pkg-{app}")
+        os.makedirs(out_dir, exist_ok=True)
+    else:
+        out_dir = tempfile.mkdtemp(prefix="parcelmart-pkg-")
     archive = shutil.make_archive(
         os.path.join(out_dir, "parcelmart"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir)
     )
