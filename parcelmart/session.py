@@ -78,11 +78,24 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
-    """A fresh, unique folder below the checkpoint root for one run's output."""
+    """A fresh, unique folder below the checkpoint root for one run's output.
+
+    When the session names no checkpoint folder (a local run without
+    configuration) and no ``fallback`` is given, a new local folder is set up
+    as the checkpoint root; a cluster always names a shared one.
+    """
+    if fallback is None and not _configured_checkpoint(spark):
+        import tempfile
+
+        fallback = tempfile.mkdtemp(prefix="parcelmart-checkpoints-")
     root = checkpoint_root(spark, fallback)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _configured_checkpoint(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -90,12 +90,16 @@ def start_hub_hourly_scans(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ):
     """Start the streaming count of scans per hub and hour of scan time.
 
     No watermark: a scan arriving weeks late still updates its hour, so the
     counts are final once every row has arrived.  The state holds one count per
     (hub, hour).  Each micro-batch writes the updated counts to the change log.
+    ``state_partitions`` (default: the cluster's cores) fixes the number of
+    state-store partitions when the checkpoint is created; a restarted query
+    keeps the number stored in its checkpoint.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
@@ -114,7 +118,13 @@ def start_hub_hourly_scans(
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def hub_hourly_view(spark: SparkSession, target: str) -> DataFrame:
