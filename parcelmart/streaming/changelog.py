@@ -63,7 +63,8 @@ def upsert_batch(
     """Write the new rows of the keys in ``batch`` as change-log batch ``batch_id``.
 
     ``merge`` receives the keys' current rows (from older batches) together with
-    the batch's rows and returns each key's complete new row set.
+    the batch's rows and returns each key's complete new row set; it runs once
+    per micro-batch.
     """
     ks = _keys(key)
     incoming = batch.select(*columns)

@@ -50,7 +50,7 @@ def start_ledger_latest(
     ).select(*LEDGER_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, _latest(batch), batch_id, target, KEY, _latest, LEDGER_COLUMNS)
+        upsert_batch(spark, batch, batch_id, target, KEY, _latest, LEDGER_COLUMNS)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

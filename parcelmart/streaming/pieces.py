@@ -55,7 +55,7 @@ def start_piece_history_load(
             good = step.filter(F.col(FAILED_COLUMN).isNull()).select(
                 *[(F.col(f"_typed_{c}") if k != "string" else F.col(c)).alias(c) for c, k in PIECE_TYPES.items()]
             ).filter(F.col("history_id").isNotNull())
-            upsert_batch(spark, _newest_load(good), batch_id, target, "history_id", _newest_load, TYPED_COLUMNS)
+            upsert_batch(spark, good, batch_id, target, "history_id", _newest_load, TYPED_COLUMNS)
         finally:
             step.unpersist()
 
