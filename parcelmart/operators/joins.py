@@ -1,0 +1,48 @@
+"""Lookup joins of fact rows against dimensions and key sets.
+
+No join here hints a broadcast: Spark's size threshold and adaptive execution
+broadcast a side only after checking its size, and use a shuffle join beyond it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def enrich(fact: DataFrame, lookups: Iterable[tuple[DataFrame, str | Sequence[str] | Column]]) -> DataFrame:
+    """Chain of left joins; each lookup is ``(dimension, key or condition)``.
+
+    Facts without a match keep their row with NULL lookup columns; a key that
+    matches several dimension rows gives several rows.
+    """
+    out = fact
+    for dim, on in lookups:
+        out = out.join(dim, on, "left")
+    return out
+
+
+def lookup_roles(df: DataFrame, dim: DataFrame, key: str, roles: dict[str, str], columns: Sequence[str]) -> DataFrame:
+    """Join one dimension once per role (such as origin and destination).
+
+    ``roles`` maps a prefix to the fact column holding that role's key; the
+    dimension's ``columns`` come back as ``<prefix>_<column>``.
+    """
+    out = df
+    for prefix, fact_col in roles.items():
+        side = dim.select(F.col(key).alias(f"_{prefix}_key"), *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
+        out = out.join(side, out[fact_col] == side[f"_{prefix}_key"], "left").drop(f"_{prefix}_key")
+    return out
+
+
+def expand_children(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
+    """One row per child; a parent without children keeps one row with NULL child columns."""
+    return parent.join(child, key, "left")
+
+
+def touched_rows(history: DataFrame, delta: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """The whole history of every key present in the new batch (a semi-join)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return history.join(delta.select(*keys).dropna().distinct(), keys, "left_semi")
