@@ -51,20 +51,6 @@ class Tables:
         return table_path(self.root, name)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
-
-    A large table stored as few row groups is read by few tasks; the CPU-heavy
-    typing and hashing after the scan then runs on those tasks alone.  On a
-    cluster reading many files the scan already has more splits than cores and
-    this returns ``df`` unchanged, adding no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def stream_path(path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
