@@ -82,3 +82,27 @@ def test_retrieval_metrics_small_example(spark):
     assert m["gold"] == 2 and abs(m["recall_at_5"] - 0.5) < 1e-9 and abs(m["separation"] - 0.1) < 1e-6
     t = retrieval.target_ranks_of(qa).filter("model = 'a'").first()
     assert t["target_rank"] == 3
+
+
+def test_sla_mart_window_and_filters(spark, sf001):
+    import datetime as dt
+
+    mart = logistics.sla_mart(spark, sf001)
+    local = F.to_date(F.timestamp_add("HOUR", F.lit(7), F.col("stt_booked_at")))
+    bounds = mart.agg(F.min(local).alias("lo"), F.max(local).alias("hi")).first()
+    assert bounds["lo"] >= dt.date(2021, 10, 17) and bounds["hi"] <= dt.date(2021, 11, 16)
+    assert mart.filter(F.lower("client_name").contains("testing")).count() == 0
+    w = spark.read.parquet(os.path.join(sf001, "waybill.parquet"))
+    kept = w.filter(local.between(F.lit("2021-10-17").cast("date"), F.lit("2021-11-16").cast("date"))
+                    & ~F.lower("created_name").contains("testing"))
+    assert mart.select("stt_id").distinct().count() == kept.count()
+
+
+def test_stuck_shipments_are_open_and_recent(spark, sf001):
+    from parcelmart.functions.logistics import CLOSED_STATUSES
+
+    s = logistics.stuck_shipments(spark, sf001)
+    assert s.filter(F.col("last_status").isin(*CLOSED_STATUSES) | F.col("last_status").isNull()).count() == 0
+    local = F.to_date(F.timestamp_add("HOUR", F.lit(7), F.col("stt_booked_at")))
+    assert s.filter(local < F.lit("2021-10-17").cast("date")).count() == 0
+    assert set(r[0] for r in s.select("valid_final").distinct().collect()) <= {"TRUE", "FALSE"}
