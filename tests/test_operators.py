@@ -118,3 +118,32 @@ def test_lookup_joins(spark):
     hist = spark.createDataFrame([("W1", 1), ("W1", 2), ("W2", 3), (None, 4)], "k string, v int")
     delta = spark.createDataFrame([("W1",), (None,)], "k string")
     assert rows(touched_rows(hist, delta, "k"), "k", "v") == [("W1", 1), ("W1", 2)]
+
+
+def test_pos_report_update_replaces_batch_and_refreshes_every_phone(spark):
+    from parcelmart.plans.contacts import update_pos_report
+
+    cols = "stt_number string, pos_code string, pos_phone string"
+    target = spark.createDataFrame([("S1", "P1", "old"), ("S2", "P2", "old"), ("S3", "P9", "keep")], cols)
+    batch = spark.createDataFrame([("S2", "P2", "new"), ("S4", "P1", None)], cols)
+    agents = spark.createDataFrame([("P1", "0811"), ("P1", "0899"), ("P2", None)], "poscode string, new_contact string")
+    out = update_pos_report(target, batch, agents)
+    assert rows(out, "stt_number", "pos_code", "pos_phone") == sorted(
+        [("S1", "P1", "0899"), ("S2", "P2", None), ("S3", "P9", "keep"), ("S4", "P1", "0899")], key=repr)
+
+
+def test_piece_history_load_replaces_by_history_id_and_keeps_null_ids(spark):
+    from parcelmart.plans.pieces import PIECE_TYPES, load_piece_history
+
+    cols = list(PIECE_TYPES)
+
+    def raw(hid, length):
+        r = dict.fromkeys(cols, "")
+        r.update(stt_piece_id="1", stt_id="2", history_id=hid, stt_piece_length=length)
+        return tuple(r[c] for c in cols)
+
+    schema = ", ".join(f"{c} string" for c in cols)
+    first, _ = load_piece_history(None, spark.createDataFrame([raw("10", "1.0"), raw("10", "1.5"), raw("", "2.0")], schema))
+    second, bad = load_piece_history(first, spark.createDataFrame([raw("10", "3.0"), raw("11", "12,5")], schema))
+    assert rows(second, "history_id", "stt_piece_length") == sorted([(10, 3.0), (None, 2.0)], key=repr)
+    assert [(r["history_id"], r["failed_column"]) for r in bad.collect()] == [("11", "stt_piece_length")]
