@@ -68,15 +68,18 @@ def delivery_features(waybill: DataFrame, district: DataFrame, lane_estimate: Da
     )
 
 
-def fit_delivery_model(train: DataFrame, buckets: int = 24):
+#: Booking-age bucket edges in days: dense over the first days, where a recent
+#: booking can only have been delivered quickly so far, sparse afterwards.
+AGE_EDGES = (0.5, 1.0, 1.5, 2.0, 3.0, 4.0, 5.0, 7.0, 10.0, 15.0, 20.0, 30.0, 60.0)
+
+
+def fit_delivery_model(train: DataFrame, edges: tuple[float, ...] = AGE_EDGES):
     """Fit a conditional-median model: median delivery days per booking-age bucket.
 
     Absolute error is minimised by the conditional median, so the model is the
-    median label of each cell.  Bucket edges are approximate quantiles of the
-    booking age (a bounded list on the driver); medians are grouped aggregates.
+    median label of each bucket, computed as grouped aggregates.
     """
-    qs = [i / buckets for i in range(1, buckets)]
-    edges = sorted(set(train.approxQuantile("age_days", qs, 0.001)))
+    edges = sorted(edges)
     medians = (
         train.withColumn("_bucket", _bucket(F.col("age_days"), edges))
         .groupBy("_bucket")
