@@ -92,3 +92,23 @@ def test_report_records_parse_quotes_and_short_rows(spark):
     assert names == ["A", "B", "C"]
     got = sorted(tuple(r)[1:] for r in recs.collect())
     assert got == [(2, "x", "y\nz", "w"), (3, "only", None, None), (4, "Total", "2", None)]
+
+
+def test_load_staging_blank_to_null_and_replacement_char(spark, tmp_path):
+    from parcelmart.sources.files import load_staging
+
+    # Made up for the test: a staging file with a header, blanks and a broken character.
+    path = tmp_path / "stage.csv"
+    path.write_text("id;name;note\n007;  ;a�b\n008;x;\n", encoding="utf-8")
+    df = load_staging(spark, str(path), "id string, name string, note string")
+    assert sorted(tuple(r) for r in df.collect()) == [("007", None, "a?b"), ("008", "x", None)]
+
+
+def test_read_latest_drop_takes_the_last_file_by_name(spark, tmp_path):
+    from parcelmart.sources.files import read_latest_drop
+
+    for day, body in [("2021-10-26", "A,B\n1,2\n"), ("2021-10-27", "A,B\n3,4\n")]:
+        (tmp_path / day).mkdir()
+        (tmp_path / day / f"{day.replace('-', '')}_report.csv").write_text(body)
+    got = read_latest_drop(spark, str(tmp_path))
+    assert [tuple(r) for r in got.collect()] == [("2021-10-27", "20211027_report.csv", "3", "4")]
