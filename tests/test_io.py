@@ -112,3 +112,27 @@ def test_read_latest_drop_takes_the_last_file_by_name(spark, tmp_path):
         (tmp_path / day / f"{day.replace('-', '')}_report.csv").write_text(body)
     got = read_latest_drop(spark, str(tmp_path))
     assert [tuple(r) for r in got.collect()] == [("2021-10-27", "20211027_report.csv", "3", "4")]
+
+
+def test_materialize_clusters_each_key_in_one_file(spark, tmp_path):
+    from parcelmart.sources.files import materialize
+
+    df = spark.range(2000).select((F.col("id") % 37).alias("stt_piece_id"), F.col("id").alias("history_id")).repartition(6)
+    path = str(tmp_path / "pieces")
+    materialize(df, path, distribute_by="stt_piece_id", sort_by=["stt_piece_id", "history_id"])
+    back = spark.read.parquet(path).withColumn("f", F.input_file_name())
+    per_key = back.groupBy("stt_piece_id").agg(F.countDistinct("f").alias("files"))
+    assert per_key.filter("files > 1").count() == 0
+    assert back.count() == 2000
+
+
+def test_rewrite_phones_then_export(spark, tmp_path):
+    from parcelmart.plans.contacts import rewrite_phones
+
+    # Made up for the test: phone numbers as typed by booking users.
+    target = spark.createDataFrame([(1, "62812345678", "+62812345678", "x")], "stt_id bigint, sender_phone string, recipient_phone string, other string")
+    out = rewrite_phones(target)
+    assert [tuple(r) for r in out.collect()] == [(1, "0812345678", None, "x")]
+    path = str(tmp_path / "phones")
+    export_single_file(out, path)
+    assert open(glob.glob(os.path.join(path, "part-*"))[0]).read().splitlines() == ["stt_id;sender_phone;recipient_phone;other", "1;0812345678;;x"]
