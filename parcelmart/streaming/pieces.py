@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions import dates as D
 from parcelmart.operators.clean import FAILED_COLUMN, strict_cast, with_typed
-from parcelmart.operators.reshape import max_row_per_key
+from parcelmart.operators.reshape import first_row_per_key
 from parcelmart.plans.pieces import PIECE_TYPES
 from parcelmart.session import scratch_path
 from parcelmart.sources.tables import stream_path, table_path
@@ -22,9 +22,9 @@ TYPED_COLUMNS = list(PIECE_TYPES)
 
 
 def _newest_load(rows: DataFrame) -> DataFrame:
-    """One row per ``history_id``: the greatest ``process_created`` (NULL lowest)."""
-    order = ["process_created"] + [c for c in TYPED_COLUMNS if c not in ("history_id", "process_created")]
-    return max_row_per_key(rows, "history_id", order)
+    """One row per ``history_id``: the greatest ``process_created`` (NULL lowest; ties: any)."""
+    order = [F.col("process_created").desc_nulls_last(), F.col("history_created_at").desc_nulls_last()]
+    return first_row_per_key(rows, "history_id", order)
 
 
 def start_piece_history_load(
@@ -48,16 +48,15 @@ def start_piece_history_load(
     raw = reader.parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        step = with_typed(batch, PIECE_TYPES, "_typed_").persist()
-        try:
-            bad = step.filter(F.col(FAILED_COLUMN).isNotNull()).select(*TYPED_COLUMNS, FAILED_COLUMN)
-            bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"{BATCH_COLUMN}={batch_id}"))
-            good = step.filter(F.col(FAILED_COLUMN).isNull()).select(
-                *[(F.col(f"_typed_{c}") if k != "string" else F.col(c)).alias(c) for c, k in PIECE_TYPES.items()]
-            ).filter(F.col("history_id").isNotNull())
-            upsert_batch(spark, good, batch_id, target, "history_id", _newest_load, TYPED_COLUMNS)
-        finally:
-            step.unpersist()
+        # The micro-batch is read twice (quarantine, then upsert) rather than
+        # cached: re-reading its files costs less than caching wide text rows.
+        step = with_typed(batch, PIECE_TYPES, "_typed_")
+        bad = step.filter(F.col(FAILED_COLUMN).isNotNull()).select(*TYPED_COLUMNS, FAILED_COLUMN)
+        bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"{BATCH_COLUMN}={batch_id}"))
+        good = step.filter(F.col(FAILED_COLUMN).isNull()).select(
+            *[(F.col(f"_typed_{c}") if k != "string" else F.col(c)).alias(c) for c, k in PIECE_TYPES.items()]
+        ).filter(F.col("history_id").isNotNull())
+        upsert_batch(spark, good, batch_id, target, "history_id", _newest_load, TYPED_COLUMNS)
 
     writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
