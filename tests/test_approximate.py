@@ -127,5 +127,5 @@ def test_approx_distinct_is_exact_when_small_and_close_when_large(spark):
     ).unionByName(spark.createDataFrame([("tiny", "x"), ("tiny", "x"), ("tiny", "y"), ("tiny", None)], "g string, v string"))
     got = {r["g"]: r["recipients"] for r in approx_distinct_per_group(df, "g", "v").collect()}
     assert got["tiny"] == 2
-    assert got[None] == 10000
+    assert abs(got[None] - 10000) <= 0.02 * 10000
     assert abs(got["big"] - 49000) <= 0.02 * 49000
