@@ -260,13 +260,15 @@ def nearest_passages(
     probes: int = 16,
     iterations: int = 5,
     seed: int = 7,
+    train_rows: int = 200_000,
 ) -> DataFrame:
     """Approximate ``k`` nearest pool passages per query by base-model cosine (inverted file).
 
-    Passages are clustered with Spark ML k-means on unit vectors; each passage
-    sits in its nearest cluster and each query scans the ``probes`` clusters
-    whose centres are closest to it.  Only the centres (a bounded list) reach
-    the driver.  Scores returned are exact cosines of the passages found.
+    Passages are clustered with Spark ML k-means on unit vectors, trained on a
+    sample of at most about ``train_rows`` passages; every passage then sits in
+    its nearest cluster and each query scans the ``probes`` clusters whose
+    centres are closest to it.  Only the centres (a bounded list) reach the
+    driver.  Scores returned are exact cosines of the passages found.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -277,7 +279,8 @@ def nearest_passages(
         return samples.sparkSession.createDataFrame([], "query_id bigint, rank int, passage_id bigint, score double")
     c = clusters or max(1, min(1024, int(math.sqrt(n))))
     km = KMeans(k=c, seed=seed, maxIter=iterations, initMode="random", featuresCol="features", distanceMeasure="cosine")
-    model = km.fit(pool.select(array_to_vector("unit").alias("features")))
+    train = pool if n <= train_rows else pool.sample(fraction=train_rows / n, seed=seed)
+    model = km.fit(train.select(array_to_vector("unit").alias("features")))
     centers = [[float(x) for x in v] for v in model.clusterCenters()]
     probes = max(1, min(probes, len(centers)))
     center_lits = F.array(*[F.array(*[F.lit(x) for x in v]) for v in centers])
