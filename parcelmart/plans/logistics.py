@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions import dates as D
 from parcelmart.functions import logistics as L
-from parcelmart.functions.text import comma_part, like_any_case, route_key, strip_marker, third_char_digit
+from parcelmart.functions.text import like_any_case, route_key, strip_marker, third_char_digit
 from parcelmart.sources.tables import Tables
 
 #: Fixed clock of the reports (UTC).
