@@ -106,3 +106,36 @@ def test_stuck_shipments_are_open_and_recent(spark, sf001):
     local = F.to_date(F.timestamp_add("HOUR", F.lit(7), F.col("stt_booked_at")))
     assert s.filter(local < F.lit("2021-10-17").cast("date")).count() == 0
     assert set(r[0] for r in s.select("valid_final").distinct().collect()) <= {"TRUE", "FALSE"}
+
+
+def test_more_jobs_do_not_depend_on_partition_count(spark, sf001):
+    from parcelmart.plans import contacts, ledger
+
+    jobs = [ledger.payment_latest, pieces.hub_daily_scans, logistics.resolve_zone, logistics.status_deadlines,
+            contacts.pos_report, retrieval.query_metrics]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for job in jobs:
+            results = []
+            for n in ("1", "5"):
+                spark.conf.set("spark.sql.shuffle.partitions", n)
+                results.append(sorted(map(tuple, job(spark, sf001).collect()), key=repr))
+            assert results[0] == results[1], job.__name__
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_delivery_report_export_lands_in_its_date_folder(spark, sf001, tmp_path):
+    import glob
+
+    from parcelmart.sources.files import export_single_file, newest_report_path
+
+    rl = spark.read.parquet(os.path.join(sf001, "report_line.parquet"))
+    folder = reports.report_date_folder(newest_report_path(rl, reports.DELIVERY_REPORT_PREFIX))
+    out = str(tmp_path / folder)
+    report = reports.delivery_report_ingest(spark, sf001)
+    export_single_file(report, out)
+    files = glob.glob(os.path.join(out, "part-*"))
+    assert len(files) == 1 and folder == "2021-10-26"
+    header = open(files[0]).readline().strip()
+    assert header == ";".join(reports.DELIVERY_COLUMNS)
