@@ -160,10 +160,15 @@ def export_single_file(df: DataFrame, path: str, sep: str = ";", where: str | No
 
 
 def export_partitioned(df: DataFrame, path: str, by: str | Sequence[str], sep: str = ";") -> None:
-    """One folder per value of ``by`` (the column leaves the files); only those folders are replaced."""
+    """One folder per value of ``by`` (the column leaves the files); only those folders are replaced.
+
+    Rows are rebalanced by ``by``: small values land in one file each, and
+    adaptive execution splits a value holding a large share of rows over
+    several writer tasks.
+    """
     cols = [by] if isinstance(by, str) else list(by)
     (
-        df.repartition(*cols)
+        df.hint("rebalance", *cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE_OPTIONS)
@@ -233,7 +238,7 @@ def write_partitioned_parquet(df: DataFrame, path: str, by: str | Sequence[str])
     """Parquet partitioned by ``by``; only the partitions present in ``df`` are replaced."""
     cols = [by] if isinstance(by, str) else list(by)
     (
-        df.repartition(*cols)
+        df.hint("rebalance", *cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
@@ -244,13 +249,15 @@ def write_partitioned_parquet(df: DataFrame, path: str, by: str | Sequence[str])
 def materialize(df: DataFrame, path: str, distribute_by: str | Sequence[str] | None = None, sort_by: Sequence[str] = ()) -> None:
     """Write a table clustered by ``distribute_by`` and sorted within files by ``sort_by``.
 
-    Rows of one key land in the same files, and the sort order gives Parquet
-    tight min/max statistics, so later filters on those columns skip row groups.
+    Rows of one key land in the same files (a key holding a large share of
+    rows is split over several by adaptive execution), and the sort order gives
+    Parquet tight min/max statistics, so later filters on those columns skip
+    row groups.
     """
     out = df
     if distribute_by:
         cols = [distribute_by] if isinstance(distribute_by, str) else list(distribute_by)
-        out = out.repartition(*cols)
+        out = out.hint("rebalance", *cols)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").parquet(path)

@@ -136,3 +136,20 @@ def test_rewrite_phones_then_export(spark, tmp_path):
     path = str(tmp_path / "phones")
     export_single_file(out, path)
     assert open(glob.glob(os.path.join(path, "part-*"))[0]).read().splitlines() == ["stt_id;sender_phone;recipient_phone;other", "1;0812345678;;x"]
+
+
+def test_partitioned_write_splits_a_hot_value_over_several_files(spark, tmp_path):
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        df = spark.range(400000).select(
+            F.when(F.col("id") % 10 == 0, F.lit("2021-10-27")).otherwise(F.lit("2021-10-26")).alias("file_date"),
+            F.sha2(F.col("id").cast("string"), 256).alias("line"),
+        )
+        path = str(tmp_path / "hot")
+        write_partitioned_parquet(df, path, "file_date")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    hot = glob.glob(os.path.join(path, "file_date=2021-10-26", "*.parquet"))
+    assert len(hot) > 1
+    assert spark.read.parquet(path).count() == 400000
