@@ -82,3 +82,27 @@ def status_mismatches(replies: DataFrame, waybill: DataFrame) -> DataFrame:
 def tracking_status_mismatch(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return status_mismatches(t.tracking_reply, t.waybill)
+
+
+def backfill_from_service(keys: DataFrame, key_col: str, fetch, out_path: str | None = None, keys_per_file: int = 2, partitions: int = 8) -> DataFrame:
+    """Look every key up at the tracking service and flatten the replies.
+
+    With ``out_path`` the flattened rows are also written as numbered ``;``
+    files holding all rows of ``keys_per_file`` requested keys each (the last
+    batch may hold fewer).  The replies are checkpointed to the shared
+    checkpoint folder first, so each key is fetched once: later actions and
+    recomputation after a lost executor read the saved replies instead of
+    calling the service again.
+    """
+    from parcelmart.session import reliable_checkpoint_dir
+    from parcelmart.sources.files import write_key_batches
+    from parcelmart.sources.tracking import fetch_by_key
+
+    reliable_checkpoint_dir(keys.sparkSession)
+    replies = fetch_by_key(keys, key_col, fetch, partitions).checkpoint(eager=True).select(
+        F.col("requested_key").alias("stt_no"), "fetched_at", "body"
+    )
+    rows = flatten_history(replies)
+    if out_path is not None:
+        write_key_batches(rows, "requested_key", out_path, keys_per_file)
+    return rows

@@ -125,3 +125,24 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def reliable_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` writes below the shared checkpoint folder.
+
+    Uses ``spark.checkpoint.dir``; only a session without one (a local run)
+    gets a new local folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = _configured_checkpoint(spark)
+    if configured:
+        root = configured.rstrip("/")
+    else:
+        import tempfile
+
+        root = checkpoint_root(spark, tempfile.mkdtemp(prefix="parcelmart-checkpoints-"))
+    sc.setCheckpointDir(root)
+    return root

@@ -153,3 +153,41 @@ def test_partitioned_write_splits_a_hot_value_over_several_files(spark, tmp_path
     hot = glob.glob(os.path.join(path, "file_date=2021-10-26", "*.parquet"))
     assert len(hot) > 1
     assert spark.read.parquet(path).count() == 400000
+
+
+def test_tracking_backfill_from_a_service(spark, tmp_path):
+    import json
+
+    from parcelmart.plans.tracking import backfill_from_service
+
+    def service(key):
+        # Made up for the test: a reply shaped like the tracking service's.
+        if key == "BAD":
+            raise RuntimeError("502")
+        return json.dumps({"stts": [{"stt_no": key, "stt_status": "POD", "history": [
+            {"status": "BKD", "location": "HUB", "created_at": "2021-10-01 10:00:00"},
+            {"status": "POD", "location": "HUB", "created_at": "2021-10-02 10:00:00"}]}]})
+
+    keys = spark.createDataFrame([("K1",), ("K2",), ("K3",), ("K1",), ("BAD",)], "sttno string")
+    path = str(tmp_path / "backfill")
+    rows = backfill_from_service(keys, "sttno", service, path)
+    got = sorted((r["requested_key"], r["pos"], r["status"]) for r in rows.collect())
+    assert got == [(k, p, s) for k in ("K1", "K2", "K3") for p, s in ((1, "BKD"), (2, "POD"))]
+    assert len(glob.glob(os.path.join(path, "batch=*"))) == 2
+
+
+def test_backfill_calls_the_service_once_per_key(spark, tmp_path):
+    from parcelmart.plans.tracking import backfill_from_service
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def service(key):
+        # Made up for the test: an empty reply for every key.
+        calls.add(1)
+        return '{"stts": [{"stt_no": "%s", "history": [{"status": "BKD"}]}]}' % key
+
+    keys = spark.createDataFrame([(f"K{i}",) for i in range(7)], "sttno string")
+    rows = backfill_from_service(keys, "sttno", service, str(tmp_path / "out"))
+    rows.count()
+    rows.collect()
+    assert calls.value == 7
