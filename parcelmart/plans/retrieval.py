@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelmart.functions.vectors import cosine, dot, norm
 from parcelmart.operators.reshape import rank_rows
+from parcelmart.session import reliable_checkpoint_dir
 from parcelmart.sources.tables import Tables
 
 #: Models compared: (name, question-vector column, passage-vector field).
@@ -289,16 +290,21 @@ def nearest_passages(
         idx = F.sequence(F.lit(0), F.lit(len(centers) - 1))
         return F.transform(idx, lambda i: F.struct(dot(unit, F.get(center_lits, i)).alias("s"), i.alias("cluster")))
 
+    # The cluster of every passage and the probed clusters of every query are
+    # written once to the shared checkpoint folder: the join below then reads
+    # them instead of re-evaluating the centre scores, and a lost executor
+    # does not send the job back to the clustering.
+    reliable_checkpoint_dir(samples.sparkSession)
     assigned = pool.select(
         "passage_id", "vec", "unit",
         F.array_max(center_scores(F.col("unit")))["cluster"].alias("cluster"),
-    )
+    ).checkpoint(eager=True)
     queries = samples.select("query_id", F.col("query_vec_a").alias("qvec")).withColumn("qunit", _unit(F.col("qvec")))
     queries = queries.filter(F.col("qunit").isNotNull())
     probed = queries.select(
         "query_id", "qvec", "qunit",
         F.explode(F.slice(F.sort_array(center_scores(F.col("qunit")), asc=False), 1, probes)["cluster"]).alias("cluster"),
-    )
+    ).checkpoint(eager=True)
     # Candidates are ordered by the dot product of unit vectors (one array pass per
     # pair); the exact cosine is computed only for the few rows kept per query.
     margin = k + 5
