@@ -51,15 +51,33 @@ class Tables:
         return table_path(self.root, name)
 
 
-def stream_path(path: str) -> str:
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or an object store) and its path object."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever file system the cluster uses."""
+    fs, jpath = _file_system(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below folder ``path`` (empty when it does not exist)."""
+    fs, jpath = _file_system(spark, path)
+    if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
     The stream source watches directories.  A table stored as a single file is
     watched through a glob that matches exactly that file.
     """
-    import os
-
-    if os.path.isfile(path):
+    if is_file(spark, path):
         head, last = path[:-1], path[-1]
         return f"{head}[{last}]"
     return path

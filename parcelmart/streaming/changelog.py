@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmart.sources.tables import child_names
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -24,13 +26,13 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _has_data(path: str) -> bool:
-    return os.path.isdir(path) and any(n.startswith(BATCH_COLUMN + "=") for n in os.listdir(path))
+def _has_data(spark: SparkSession, path: str) -> bool:
+    return any(n.startswith(BATCH_COLUMN + "=") for n in child_names(spark, path))
 
 
 def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """All change-log rows with their ``batch_id`` (None before the first batch)."""
-    if not _has_data(path):
+    if not _has_data(spark, path):
         return None
     reader = spark.read
     if schema is not None:

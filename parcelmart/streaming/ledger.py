@@ -73,6 +73,6 @@ def ledger_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """
     base = scratch_path(spark, "ledger-stream-latest")
     target, checkpoint = os.path.join(base, "table"), os.path.join(base, "checkpoint")
-    query = start_ledger_latest(spark, stream_path(table_path(root, "ledger_entry")), target, checkpoint)
+    query = start_ledger_latest(spark, stream_path(spark, table_path(root, "ledger_entry")), target, checkpoint)
     query.awaitTermination()
     return latest_ledger_view(spark, target)

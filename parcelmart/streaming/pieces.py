@@ -75,7 +75,7 @@ def piece_history_stream_load(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "piece-history-stream")
     target = os.path.join(base, "table")
     query = start_piece_history_load(
-        spark, stream_path(table_path(root, "piece_history_raw")), target,
+        spark, stream_path(spark, table_path(root, "piece_history_raw")), target,
         os.path.join(base, "quarantine"), os.path.join(base, "checkpoint"),
     )
     query.awaitTermination()
@@ -139,7 +139,7 @@ def hub_hourly_scans_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "hub-hourly-scans")
     target = os.path.join(base, "table")
     query = start_hub_hourly_scans(
-        spark, stream_path(table_path(root, "piece_history_raw")), target, os.path.join(base, "checkpoint")
+        spark, stream_path(spark, table_path(root, "piece_history_raw")), target, os.path.join(base, "checkpoint")
     )
     query.awaitTermination()
     return hub_hourly_view(spark, target)

@@ -191,3 +191,20 @@ def test_backfill_calls_the_service_once_per_key(spark, tmp_path):
     rows.count()
     rows.collect()
     assert calls.value == 7
+
+
+def test_path_checks_use_the_cluster_file_system(spark, tmp_path):
+    from parcelmart.sources.tables import child_names, is_file, stream_path
+
+    folder = tmp_path / "log"
+    spark.range(3).write.parquet(str(folder / "batch_id=0"))
+    single = tmp_path / "one.parquet"
+    spark.range(3).coalesce(1).write.parquet(str(tmp_path / "tmp_one"))
+    part = next(p for p in (tmp_path / "tmp_one").iterdir() if p.name.startswith("part-"))
+    single.write_bytes(part.read_bytes())
+    assert child_names(spark, str(folder)) == ["batch_id=0"]
+    assert child_names(spark, "file://" + str(folder)) == ["batch_id=0"]
+    assert child_names(spark, str(tmp_path / "missing")) == []
+    assert is_file(spark, str(single)) and not is_file(spark, str(folder))
+    assert stream_path(spark, str(folder)) == str(folder)
+    assert stream_path(spark, str(single)).endswith("one.parque[t]")
