@@ -114,7 +114,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    shared = spark.conf.get("spark.checkpoint.dir", None)
+    shared = _configured_checkpoint(spark)
     if shared and "://" not in shared:
         out_dir = os.path.join(shared, f"parcelmart-pkg-{app}")
         os.makedirs(out_dir, exist_ok=True)
@@ -123,6 +123,14 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(
         os.path.join(out_dir, "parcelmart"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir)
     )
+    if shared and "://" in shared:
+        # A remote checkpoint folder (HDFS, object store): executors fetch the
+        # archive from there rather than from the driver's disk.
+        jvm = sc._jvm
+        target = jvm.org.apache.hadoop.fs.Path(f"{shared.rstrip('/')}/parcelmart-pkg-{app}/parcelmart.zip")
+        fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(False, True, jvm.org.apache.hadoop.fs.Path(archive), target)
+        archive = target.toString()
     sc.addPyFile(archive)
     _SHIPPED.add(app)
 
