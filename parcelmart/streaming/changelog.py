@@ -5,8 +5,14 @@ each micro-batch writes the complete new row set of every key it touched into
 its own folder ``batch_id=<n>``.  The current table is, per key, the rows of the
 newest batch that wrote the key (:func:`current_view`).  A micro-batch that runs
 again after a failure overwrites its own folder and reads only older batches,
-so replays neither lose nor double rows.  :func:`compact` folds the log into a
-base snapshot when it grows long.
+so replays neither lose nor double rows.
+
+Reading the whole log for every micro-batch would grow with the stream's age,
+so every ``snapshot_every`` batches the current view is also written as a
+snapshot ``_snapshots/<n>`` (covering batches up to ``n``).  Readers start
+from the newest complete snapshot and read only the batches after it;
+partition pruning skips the older batch folders.  :func:`compact` writes the
+current view to a new location for other consumers.
 """
 
 from __future__ import annotations
@@ -30,14 +36,46 @@ def _has_data(spark: SparkSession, path: str) -> bool:
     return any(n.startswith(BATCH_COLUMN + "=") for n in child_names(spark, path))
 
 
-def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """All change-log rows with their ``batch_id`` (None before the first batch)."""
+SNAPSHOTS = "_snapshots"
+
+#: Batches between two snapshots of the current view.
+SNAPSHOT_EVERY = 32
+
+
+def _snapshot_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{SNAPSHOTS}/{batch_id}"
+
+
+def newest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Id of the newest completely written snapshot (below ``before`` when given)."""
+    ids = sorted((int(n) for n in child_names(spark, f"{path.rstrip('/')}/{SNAPSHOTS}") if n.isdigit()), reverse=True)
+    for n in ids:
+        if before is not None and n >= before:
+            continue
+        if "_SUCCESS" in child_names(spark, _snapshot_path(path, n)):
+            return n
+    return None
+
+
+def read_log(spark: SparkSession, path: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
+    """The change-log rows (with their ``batch_id``) a current view needs; None before the first batch.
+
+    These are the newest snapshot below ``before`` (its rows carry the
+    snapshot's id) and the batches written after it.
+    """
     if not _has_data(spark, path):
         return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
-    return reader.parquet(path)
+    log = reader.parquet(path)
+    snap_id = newest_snapshot(spark, path, before)
+    if snap_id is None:
+        return log
+    snap_reader = spark.read if schema is None else spark.read.schema(schema)
+    batch_type = log.schema[BATCH_COLUMN].dataType
+    snap = snap_reader.parquet(_snapshot_path(path, snap_id)).withColumn(BATCH_COLUMN, F.lit(snap_id).cast(batch_type))
+    return snap.unionByName(log.filter(F.col(BATCH_COLUMN) > F.lit(snap_id)))
 
 
 def current_view(log: DataFrame, key: str | Sequence[str], before: int | None = None) -> DataFrame:
@@ -61,22 +99,28 @@ def upsert_batch(
     key: str | Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
     columns: Sequence[str],
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
     """Write the new rows of the keys in ``batch`` as change-log batch ``batch_id``.
 
     ``merge`` receives the keys' current rows (from older batches) together with
     the batch's rows and returns each key's complete new row set; it runs once
-    per micro-batch.
+    per micro-batch.  After every ``snapshot_every``-th batch the current view
+    is written as a snapshot (0 turns snapshots off).
     """
     ks = _keys(key)
     incoming = batch.select(*columns)
-    log = read_log(spark, path)
+    log = read_log(spark, path, before=batch_id)
     if log is not None:
         old = current_view(log, ks, before=batch_id).select(*columns)
         old = old.join(incoming.select(*ks).distinct(), ks, "left_semi")
         incoming = old.unionByName(incoming)
     merged = merge(incoming).select(*columns)
     merged.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+        # Built from older snapshots only: a replayed batch rewrites its own snapshot.
+        view = current_view(read_log(spark, path, before=batch_id), ks, before=batch_id + 1)
+        view.select(*columns).write.mode("overwrite").parquet(_snapshot_path(path, batch_id))
 
 
 def compact(spark: SparkSession, path: str, key: str | Sequence[str], out: str) -> DataFrame:

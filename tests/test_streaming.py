@@ -103,3 +103,41 @@ def test_piece_history_stream_keeps_newest_load_per_history_id(spark, tmp_path):
     assert got == {10: 2.5, 11: 1.5}
     bad = spark.read.parquet(quarantine).collect()
     assert [(r["history_id"], r["failed_column"]) for r in bad] == [("12", "stt_piece_length")]
+
+
+def test_change_log_snapshots_match_the_full_log(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from parcelmart.operators.reshape import latest_per_key
+    from parcelmart.streaming.changelog import current_view, newest_snapshot, read_log, upsert_batch
+
+    schema = "k string, v bigint, at bigint"
+    batches = [
+        [("a", 1, 1), ("b", 1, 1)],
+        [("a", 2, 2), (None, 7, 1)],
+        [("c", 1, 3), ("b", 0, 0)],
+        [("a", 3, 2), ("a", 4, 2)],
+        [(None, 8, 2), ("c", 2, 4)],
+    ]
+
+    def merge(rows):
+        return latest_per_key(rows, "k", "at")
+
+    def load(path, every, replay=None):
+        for i, rows in enumerate(batches):
+            upsert_batch(spark, spark.createDataFrame(rows, schema), i, path, "k", merge, ["k", "v", "at"], every)
+        if replay is not None:
+            # A micro-batch that runs again after a failure rewrites its own folder.
+            upsert_batch(spark, spark.createDataFrame(batches[replay], schema), replay, path, "k", merge, ["k", "v", "at"], every)
+        log = read_log(spark, path, schema)
+        return sorted(map(tuple, current_view(log, "k").select("k", "v", "at").collect()), key=repr)
+
+    plain = load(str(tmp_path / "plain"), 0)
+    snapped = str(tmp_path / "snapped")
+    assert load(snapped, 2, replay=3) == plain
+    assert newest_snapshot(spark, snapped) == 3 and newest_snapshot(spark, snapped, before=3) == 1
+    # Only the newest snapshot and the batch after it are read.
+    assert read_log(spark, snapped, schema).select(F.max("batch_id")).first()[0] == 4
+    assert sorted(r[0] for r in read_log(spark, snapped, schema).select("batch_id").distinct().collect()) == [3, 4]
+    everything = spark.createDataFrame([r for b in batches for r in b], schema)
+    assert plain == sorted(map(tuple, merge(everything).collect()), key=repr)
