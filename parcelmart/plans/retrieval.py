@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelmart.functions.vectors import cosine, dot, norm
 from parcelmart.operators.reshape import rank_rows
-from parcelmart.session import reliable_checkpoint_dir
+from parcelmart.session import reliable_checkpoint_dir, ship_package
 from parcelmart.sources.tables import Tables
 
 #: Models compared: (name, question-vector column, passage-vector field).
@@ -254,6 +257,44 @@ def _unit(vec: Column) -> Column:
     return F.when((F.size(vec) > 0) & (n > 0), F.transform(vec, lambda x: x.cast("double") / n))
 
 
+#: Cluster id of vectors whose length differs from the centres' (they are only
+#: compared with each other).
+OTHER_LENGTH = -1
+
+
+def centre_ranker(spark: SparkSession, centers: np.ndarray, top: int):
+    """Arrow UDF: ids of the ``top`` centres with the greatest dot product, best first.
+
+    The centre matrix is broadcast once (its size is fixed by the cluster count
+    and vector length, not by the data); each Arrow batch of unit vectors is
+    scored with one matrix product.  Vectors of another length get
+    ``[OTHER_LENGTH]``.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(np.ascontiguousarray(centers, dtype=np.float64))
+    dim = centers.shape[1]
+    top = min(top, centers.shape[0])
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def rank_centres(units: pd.Series) -> pd.Series:
+        m = shared.value
+        out = [[OTHER_LENGTH]] * len(units)
+        rows = [i for i, u in enumerate(units) if u is not None and len(u) == dim]
+        if rows:
+            scores = np.stack([np.asarray(units.iat[i], dtype=np.float64) for i in rows]) @ m.T
+            if top < scores.shape[1]:
+                part = np.argpartition(-scores, top - 1, axis=1)[:, :top]
+            else:
+                part = np.tile(np.arange(scores.shape[1]), (len(rows), 1))
+            order = np.argsort(-np.take_along_axis(scores, part, axis=1), axis=1, kind="stable")
+            best = np.take_along_axis(part, order, axis=1)
+            for i, b in zip(rows, best):
+                out[i] = b.tolist()
+        return pd.Series(out)
+
+    return rank_centres
+
+
 def nearest_passages(
     samples: DataFrame,
     k: int = TOP_K,
@@ -268,8 +309,9 @@ def nearest_passages(
     Passages are clustered with Spark ML k-means on unit vectors, trained on a
     sample of at most about ``train_rows`` passages; every passage then sits in
     its nearest cluster and each query scans the ``probes`` clusters whose
-    centres are closest to it.  Only the centres (a bounded list) reach the
-    driver.  Scores returned are exact cosines of the passages found.
+    centres are closest to it.  Only the centres (at most 1024 vectors) reach
+    the driver; they are broadcast to the Arrow UDF that scores vectors against
+    them.  Scores returned are exact cosines of the passages found.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -282,13 +324,10 @@ def nearest_passages(
     km = KMeans(k=c, seed=seed, maxIter=iterations, initMode="random", featuresCol="features", distanceMeasure="cosine")
     train = pool if n <= train_rows else pool.sample(fraction=train_rows / n, seed=seed)
     model = km.fit(train.select(array_to_vector("unit").alias("features")))
-    centers = [[float(x) for x in v] for v in model.clusterCenters()]
+    centers = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     probes = max(1, min(probes, len(centers)))
-    center_lits = F.array(*[F.array(*[F.lit(x) for x in v]) for v in centers])
-
-    def center_scores(unit: Column) -> Column:
-        idx = F.sequence(F.lit(0), F.lit(len(centers) - 1))
-        return F.transform(idx, lambda i: F.struct(dot(unit, F.get(center_lits, i)).alias("s"), i.alias("cluster")))
+    nearest_centre = centre_ranker(samples.sparkSession, centers, 1)
+    probe_centres = centre_ranker(samples.sparkSession, centers, probes)
 
     # The cluster of every passage and the probed clusters of every query are
     # written once to the shared checkpoint folder: the join below then reads
@@ -296,14 +335,12 @@ def nearest_passages(
     # does not send the job back to the clustering.
     reliable_checkpoint_dir(samples.sparkSession)
     assigned = pool.select(
-        "passage_id", "vec", "unit",
-        F.array_max(center_scores(F.col("unit")))["cluster"].alias("cluster"),
+        "passage_id", "vec", "unit", F.get(nearest_centre(F.col("unit")), 0).alias("cluster"),
     ).checkpoint(eager=True)
     queries = samples.select("query_id", F.col("query_vec_a").alias("qvec")).withColumn("qunit", _unit(F.col("qvec")))
     queries = queries.filter(F.col("qunit").isNotNull())
     probed = queries.select(
-        "query_id", "qvec", "qunit",
-        F.explode(F.slice(F.sort_array(center_scores(F.col("qunit")), asc=False), 1, probes)["cluster"]).alias("cluster"),
+        "query_id", "qvec", "qunit", F.explode(probe_centres(F.col("qunit"))).alias("cluster"),
     ).checkpoint(eager=True)
     # Candidates are ordered by the dot product of unit vectors (one array pass per
     # pair); the exact cosine is computed only for the few rows kept per query.

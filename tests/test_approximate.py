@@ -129,3 +129,22 @@ def test_approx_distinct_is_exact_when_small_and_close_when_large(spark):
     assert got["tiny"] == 2
     assert abs(got[None] - 10000) <= 0.02 * 10000
     assert abs(got["big"] - 49000) <= 0.02 * 49000
+
+
+def test_centre_ranker_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from parcelmart.plans.retrieval import OTHER_LENGTH, centre_ranker
+
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(6, 4))
+    vecs = [rng.normal(size=4).tolist() for _ in range(40)] + [[1.0, 2.0], None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vecs)], "id int, v array<double>")
+    top3 = centre_ranker(spark, centres, 3)
+    top_all = centre_ranker(spark, centres, 10)
+    got = {r["id"]: (r["t3"], r["ta"]) for r in df.select("id", top3("v").alias("t3"), top_all("v").alias("ta")).collect()}
+    for i, v in enumerate(vecs[:40]):
+        order = np.argsort(-(centres @ np.asarray(v)), kind="stable").tolist()
+        assert got[i] == (order[:3], order)
+    assert got[40] == ([OTHER_LENGTH], [OTHER_LENGTH]) and got[41] == ([OTHER_LENGTH], [OTHER_LENGTH])
+    assert df.select(F.get(centre_ranker(spark, centres, 1)("v"), 0).alias("c")).filter("c >= 0").count() == 40
