@@ -257,6 +257,11 @@ def _unit(vec: Column) -> Column:
     return F.when((F.size(vec) > 0) & (n > 0), F.transform(vec, lambda x: x.cast("double") / n))
 
 
+#: Largest broadcast of k-means centres (bytes of the double matrix).
+MAX_CENTRE_BYTES = 64 << 20
+#: Training passages sampled per centre at least.
+TRAIN_ROWS_PER_CENTRE = 64
+
 #: Cluster id of vectors whose length differs from the centres' (they are only
 #: compared with each other).
 OTHER_LENGTH = -1
@@ -307,23 +312,29 @@ def nearest_passages(
     """Approximate ``k`` nearest pool passages per query by base-model cosine (inverted file).
 
     Passages are clustered with Spark ML k-means on unit vectors, trained on a
-    sample of at most about ``train_rows`` passages; every passage then sits in
-    its nearest cluster and each query scans the ``probes`` clusters whose
-    centres are closest to it.  Only the centres (at most 1024 vectors) reach
-    the driver; they are broadcast to the Arrow UDF that scores vectors against
-    them.  Scores returned are exact cosines of the passages found.
+    sample of about ``train_rows`` passages (more when there are many
+    centres); every passage then sits in its nearest cluster and each query
+    scans the ``probes`` clusters whose centres are closest to it.  Only the
+    centres (within ``MAX_CENTRE_BYTES``) reach the driver; they are broadcast
+    to the Arrow UDF that scores vectors against them.  Scores returned are
+    exact cosines of the passages found.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     pool = passage_pool(samples).withColumn("unit", _unit(F.col("vec"))).filter(F.col("unit").isNotNull())
-    n = pool.count()
+    stats = pool.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("unit")).alias("dim")).first()
+    n, dim = stats["n"], stats["dim"]
     if n == 0:
         return samples.sparkSession.createDataFrame([], "query_id bigint, rank int, passage_id bigint, score double")
-    c = clusters or max(1, min(1024, int(math.sqrt(n))))
+    # About sqrt(n) clusters keeps both the centre scoring and each probed
+    # cluster near sqrt(n) vectors; the broadcast centre matrix stays within
+    # its byte budget.
+    c = clusters or max(1, min(int(math.sqrt(n)), MAX_CENTRE_BYTES // (8 * dim)))
     km = KMeans(k=c, seed=seed, maxIter=iterations, initMode="random", featuresCol="features", distanceMeasure="cosine")
-    train = pool if n <= train_rows else pool.sample(fraction=train_rows / n, seed=seed)
-    model = km.fit(train.select(array_to_vector("unit").alias("features")))
+    sample_rows = max(train_rows, TRAIN_ROWS_PER_CENTRE * c)
+    train = pool if n <= sample_rows else pool.sample(fraction=sample_rows / n, seed=seed)
+    model = km.fit(train.filter(F.size("unit") == F.lit(dim)).select(array_to_vector("unit").alias("features")))
     centers = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     probes = max(1, min(probes, len(centers)))
     nearest_centre = centre_ranker(samples.sparkSession, centers, 1)
