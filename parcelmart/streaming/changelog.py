@@ -41,6 +41,10 @@ SNAPSHOTS = "_snapshots"
 #: Batches between two snapshots of the current view.
 SNAPSHOT_EVERY = 32
 
+#: Landed files read per micro-batch by the streams of this package, so a
+#: first run over a long backlog proceeds in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def _snapshot_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{SNAPSHOTS}/{batch_id}"

@@ -11,7 +11,7 @@ from parcelmart.operators.reshape import latest_per_key
 from parcelmart.plans.ledger import LEDGER_COLUMNS
 from parcelmart.session import scratch_path
 from parcelmart.sources.tables import stream_path, table_path
-from parcelmart.streaming.changelog import current_view, read_log, upsert_batch
+from parcelmart.streaming.changelog import MAX_FILES_PER_TRIGGER, current_view, read_log, upsert_batch
 
 LEDGER_SCHEMA = (
     "pg_trx_id bigint, pg_trx_stt_no string, pg_trx_type string, pg_trx_amount decimal(18,2), "
@@ -34,7 +34,7 @@ def start_ledger_latest(
     target: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ):
     """Start the stream from ledger files at ``source`` into the change log at ``target``.
 

@@ -13,7 +13,7 @@ from parcelmart.operators.reshape import first_row_per_key
 from parcelmart.plans.pieces import PIECE_TYPES
 from parcelmart.session import scratch_path
 from parcelmart.sources.tables import stream_path, table_path
-from parcelmart.streaming.changelog import BATCH_COLUMN, current_view, read_log, upsert_batch
+from parcelmart.streaming.changelog import BATCH_COLUMN, MAX_FILES_PER_TRIGGER, current_view, read_log, upsert_batch
 
 RAW_SCHEMA = ", ".join(f"{c} string" for c in PIECE_TYPES)
 _SQL_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
@@ -34,7 +34,7 @@ def start_piece_history_load(
     quarantine: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ):
     """Start the typed upsert of landed piece history into the change log at ``target``.
 
@@ -88,7 +88,7 @@ def start_hub_hourly_scans(
     target: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     state_partitions: int | None = None,
 ):
     """Start the streaming count of scans per hub and hour of scan time.
