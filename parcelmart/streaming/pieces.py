@@ -20,6 +20,9 @@ _SQL_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_nt
 TYPED_SCHEMA = ", ".join(f"{c} {_SQL_TYPES[k]}" for c, k in PIECE_TYPES.items())
 TYPED_COLUMNS = list(PIECE_TYPES)
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _newest_load(rows: DataFrame) -> DataFrame:
     """One row per ``history_id``: the greatest ``process_created`` (NULL lowest; ties: any)."""
@@ -90,6 +93,7 @@ def start_hub_hourly_scans(
     available_now: bool = True,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     state_partitions: int | None = None,
+    state_store_provider: str = ROCKSDB_STATE_STORE,
 ):
     """Start the streaming count of scans per hub and hour of scan time.
 
@@ -98,7 +102,8 @@ def start_hub_hourly_scans(
     (hub, hour).  Each micro-batch writes the updated counts to the change log.
     ``state_partitions`` (default: the cluster's cores) fixes the number of
     state-store partitions when the checkpoint is created; a restarted query
-    keeps the number stored in its checkpoint.
+    keeps the number stored in its checkpoint.  The state lives in RocksDB by
+    default (off the executor heap, so it may outgrow memory).
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
@@ -118,12 +123,19 @@ def start_hub_hourly_scans(
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     partitions = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    # Both settings are recorded in a new checkpoint; a restart keeps its own.
+    start_conf = {"spark.sql.shuffle.partitions": str(partitions), STATE_PROVIDER_CONF: state_store_provider}
+    previous = {k: spark.conf.get(k, None) for k in start_conf}
+    for k, v in start_conf.items():
+        spark.conf.set(k, v)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def hub_hourly_view(spark: SparkSession, target: str) -> DataFrame:
