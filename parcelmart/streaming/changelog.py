@@ -116,8 +116,11 @@ def upsert_batch(
     incoming = batch.select(*columns)
     log = read_log(spark, path, before=batch_id)
     if log is not None:
-        old = current_view(log, ks, before=batch_id).select(*columns)
-        old = old.join(incoming.select(*ks).distinct(), ks, "left_semi")
+        # A key's current rows depend only on its own rows, so the log is cut
+        # to the touched keys first: the newest-batch aggregate then shuffles
+        # rows of this batch's keys, not of the whole table.
+        touched = log.join(incoming.select(*ks).distinct(), ks, "left_semi")
+        old = current_view(touched, ks, before=batch_id).select(*columns)
         incoming = old.unionByName(incoming)
     merged = merge(incoming).select(*columns)
     merged.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
