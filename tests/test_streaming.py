@@ -141,3 +141,37 @@ def test_change_log_snapshots_match_the_full_log(spark, tmp_path):
     assert sorted(r[0] for r in read_log(spark, snapped, schema).select("batch_id").distinct().collect()) == [3, 4]
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
     assert plain == sorted(map(tuple, merge(everything).collect()), key=repr)
+
+
+def test_hub_hourly_state_lives_in_rocksdb(spark, tmp_path):
+    from parcelmart.plans.pieces import PIECE_TYPES
+    from parcelmart.streaming.pieces import STATE_PROVIDER_CONF
+
+    cols = list(PIECE_TYPES)
+    schema = ", ".join(f"{c} string" for c in cols)
+    r = dict.fromkeys(cols, "1")
+    r.update(history_location="HUB A", history_created_at="2021-11-01 08:10:00")
+    src, target, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    os.makedirs(src)
+    write_part(src, 0, [[r[c] for c in cols]], schema)
+    before = spark.conf.get(STATE_PROVIDER_CONF, None)
+    start_hub_hourly_scans(spark, src, target, ckpt).awaitTermination()
+    assert spark.conf.get(STATE_PROVIDER_CONF, None) == before
+    offsets = sorted(n for n in os.listdir(os.path.join(ckpt, "offsets")) if n.isdigit())
+    assert "RocksDBStateStoreProvider" in open(os.path.join(ckpt, "offsets", offsets[0])).read()
+    assert hub_hourly_view(spark, target).first()["scans"] == 1
+
+
+def test_upsert_reads_only_touched_keys_rows_into_the_shuffle(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from parcelmart.streaming.changelog import current_view, read_log
+
+    path = str(tmp_path / "log")
+    spark.range(5000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v")).write.parquet(path + "/batch_id=0")
+    keys = spark.range(3).select(F.col("id").cast("string").alias("k"))
+    touched = read_log(spark, path).join(keys, ["k"], "left_semi")
+    old = current_view(touched, ["k"], before=1)
+    assert sorted(r["v"] for r in old.collect()) == [0, 1, 2]
+    plan = old._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
