@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.session import reliable_checkpoint_dir, scratch_path
+from parcelmart.session import scratch_path
 
 #: ASCII capitals and their small letters, for case folding that leaves other scripts alone.
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -49,4 +50,14 @@ def broadcast_if_small(df: DataFrame, rows: int, most_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= most_rows else df
 
 
-__all__ = ["ascii_lower", "broadcast_if_small", "held_out", "let", "reliable_checkpoint_dir", "stored"]
+def fit_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray | None = None, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
+    """Coefficients of a logistic regression without intercept, by Newton steps with an L2 penalty."""
+    w, weights = np.zeros(x.shape[1]), np.ones(len(x)) if weights is None else weights
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (weights * (y - p)) - penalty * w
+        step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w)), slope)
+        w += step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
+        if np.abs(step).max() < 1e-6:
+            break
+    return w
