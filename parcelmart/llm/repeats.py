@@ -267,11 +267,14 @@ def _merge_spans(rows: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``_cut`` to every document: kept (binary, the remaining bytes), n_bytes, n_removed, n_spans (null text: empty)."""
+def without_spans(docs: DataFrame, spans: DataFrame, text: str = "text", as_text: bool = False) -> DataFrame:
+    """Add ``_cut`` to every document: kept (the remaining bytes), n_bytes, n_removed, n_spans (null text: empty).
+
+    With ``as_text``, kept is a string, and characters that a cut splits go as a whole.
+    """
     n = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, found in batches:
             rows = []
@@ -281,8 +284,10 @@ def without_spans(docs: DataFrame, spans: DataFrame, text: str = "text") -> Data
                 for x in own:
                     parts.append(data[at : x["a"]])
                     at = x["b"]
-                kept = b"".join([*parts, data[at:]])
-                rows.append((kept, len(data), len(data) - len(kept), len(own)))
+                parts.append(data[at:])
+                left = sum(map(len, parts))
+                kept = "".join(p.decode(errors="ignore") for p in parts) if as_text else b"".join(parts)
+                rows.append((kept, len(data), len(data) - left, len(own)))
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     own = docs.join(broadcast_if_small(spans.withColumnRenamed("spans", "_spans"), n, SMALL_SIDE), "doc_id", "left")
