@@ -27,7 +27,7 @@ from parcelmart.session import ship_package
 from parcelmart.sources.tables import read_table
 
 #: Labelled texts to learn from: at most so many of each class, none longer than so many characters.
-TEXTS_PER_CLASS, LONGEST = 1500, 20_000
+TEXTS_PER_CLASS, LONGEST = 1000, 20_000
 #: A toxic text's word is learned if this share of the toxic texts has it.
 RECURRING = 0.05
 #: Words per window, bytes per dictionary, and bytes of ordinary text that both dictionaries hold besides.

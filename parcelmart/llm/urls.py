@@ -8,13 +8,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import ascii_lower
+from parcelmart.llm.common import ascii_lower, broadcast_if_small
 from parcelmart.sources.tables import read_table
 
 #: Verdicts of the production rules by host and path prefix.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: URLs with a known verdict to learn from, at most.
 LABELLED = 20_000
+#: Different last host labels up to which their counts are sent to all executors.
+SUFFIXES = 500_000
 
 
 def host_of(url: Column) -> Column:
@@ -65,9 +67,9 @@ def with_features(urls: DataFrame, url: str = "url") -> DataFrame:
     own = urls.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     own = own.withColumn("_suffix", F.substring_index("host", ".", -1))
     suffixes = own.groupBy("_suffix").agg(F.count(F.lit(1)).alias("_n"))
-    total = suffixes.agg(F.sum("_n")).first()[0] or 1
+    kinds, total = suffixes.agg(F.count(F.lit(1)), F.coalesce(F.sum("_n"), F.lit(1))).first()
     x = lexical_features(F.col(url), F.col("host"), F.col("path"))
-    out = own.join(suffixes, "_suffix").withColumns({f"_{k}": v.cast("double") for k, v in x.items()} | {"_suffix_share": F.col("_n") / total, "_suffix_length": F.char_length("_suffix").cast("double")})
+    out = own.join(broadcast_if_small(suffixes, kinds, SUFFIXES), "_suffix").withColumns({f"_{k}": v.cast("double") for k, v in x.items()} | {"_suffix_share": F.col("_n") / total, "_suffix_length": F.char_length("_suffix").cast("double")})
     names = [*(f"_{k}" for k in x), "_suffix_share", "_suffix_length"]
     return VectorAssembler(inputCols=names, outputCol="_x").transform(out).drop(*names, "_suffix", "_n")
 
