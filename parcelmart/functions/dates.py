@@ -70,6 +70,16 @@ def local_date(col: Column | str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Col
     return F.to_date(shift_hours(col, offset_hours))
 
 
+def local_between(col: Column | str, first: str | _dt.date, last: str | _dt.date, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    """Whether the local date of a UTC timestamp lies between two dates, both included.
+
+    The bounds are shifted instead of the column, so the filter reaches the scan.
+    """
+    shift = _dt.timedelta(hours=offset_hours)
+    midnight = lambda d: _dt.datetime.combine(as_date(d), _dt.time()) - shift
+    return (_c(col) >= ts_lit(midnight(first))) & (_c(col) < ts_lit(midnight(last) + _dt.timedelta(days=1)))
+
+
 def day_diff(start: Column | str, end: Column | str) -> Column:
     """Calendar-day boundaries crossed from ``start`` to ``end``.
 

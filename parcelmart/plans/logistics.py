@@ -350,12 +350,10 @@ def _stuck_rows(t: Tables, as_of: str, open_only: bool) -> DataFrame:
         "origin_district", "destination_district", "product", "last_status", "stt_booked_at", "stt_updated_at",
     )
     if open_only:
-        lo = D.date_lit(STUCK_SINCE)
-        hi = D.date_lit(D.utc_today(as_of))
         w = w.filter(
             F.col("last_status").isNotNull()
             & ~F.col("last_status").isin(*L.CLOSED_STATUSES)
-            & D.local_date("stt_booked_at").between(lo, hi)
+            & D.local_between("stt_booked_at", STUCK_SINCE, D.utc_today(as_of))
         )
     rows = with_stuck_flags(with_status_deadlines(_distinct_sla_options(w, t.district, t.lane_estimate), as_of).transform(with_journey_stage))
     return rows.withColumn("channel", L.classify_channel("stt_no", "stt_shipment_id", "stt_booked_by_type"))
@@ -596,28 +594,31 @@ SLA_MART_DAYS = 30
 
 
 def sla_mart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = SLA_MART_DAYS) -> DataFrame:
-    """Thirty-day delivery SLA mart: lookups, zone, milestones, legs, verdicts, route type.
+    """Thirty-day delivery SLA mart: lookups, zone, all milestones, legs, verdicts, route type.
 
     Bookings of local today and the ``days`` days before are recomputed; the
-    result replaces the mart's rows by ``stt_no``.
+    result replaces the mart's rows by ``stt_no``.  Lookup rows that repeat do
+    not repeat a booking: a waybill has one row for each different promise.
     """
     t = Tables(spark, root)
     today = D.local_today(as_of)
-    lo = D.date_lit(today.fromordinal(today.toordinal() - days))
-    hi = D.date_lit(today)
-    w = without_test_bookings(t.waybill).filter(D.local_date("stt_booked_at").between(lo, hi))
+    first = today.fromordinal(today.toordinal() - days)
+    w = without_test_bookings(t.waybill).filter(D.local_between("stt_booked_at", first, today))
     w = w.select(
         "stt_id", "stt_no", "source", "stt_booked_at", "stt_pod_date", "last_status", "client_code", "client_name",
         "origin", "destination", "origin_district", "destination_district", "fwd_area_origin", "fwd_area_dest",
         "product", "stt_total_amount", "chargeable_weight",
     )
-    rows = with_sla_outcome(with_promised_days(w, t.district, t.lane_estimate), as_of)
+    rows = with_promised_days(w, t.district, t.lane_estimate)
+    product = F.when(F.col("product") == "Jagopack", "JAGOPACK").otherwise(F.coalesce("product", F.lit("undefined")))
+    rows = with_sla_outcome(rows.withColumn("product", product).distinct(), as_of)
     rows = with_zone(rows, t.zone_map).withColumnRenamed("zone", "update_zona_oktober")
     rows = with_route_type(rows, t.district)
-    ms = with_leg_durations(t.milestone.select("stt_no", "bkd", "sti", "sti_dest", "pod"))
+    ms = with_leg_durations(t.milestone.distinct())
     rows = rows.join(ms.withColumnRenamed("stt_no", "_ms_no"), F.col("stt_no") == F.col("_ms_no"), "left").drop("_ms_no")
     return (
         rows.withColumn("month_booked", D.month_label("stt_booked_at"))
+        .withColumn("month_pod", D.month_label("stt_pod_date"))
         .withColumn("route", route_key("origin", "destination"))
         .withColumn("grouping_source", L.channel_group(F.col("source")))
         .withColumn("da_batchdate", D.date_lit(D.utc_today(as_of)))

@@ -102,13 +102,13 @@ def delivery_report_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_parts(report_line: DataFrame, prefix: str = BOOKING_REPORT_PREFIX) -> list[str]:
-    """Files of the newest dated folder below ``prefix`` (a bounded list of paths)."""
-    newest = newest_report_path(report_line, prefix)
+    """The ``_part<N>`` files of the newest day below ``prefix`` that has any; whole reports are left out."""
+    parts = report_line.filter(F.col("file_path").startswith(prefix) & F.col("file_path").rlike(r"_part[0-9]+\.csv\z"))
+    folder = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
+    newest = parts.agg(F.max(folder)).first()[0]
     if newest is None:
         return []
-    folder = newest.rsplit("/", 1)[0] + "/"
-    rows = report_line.filter(F.col("file_path").startswith(folder)).select("file_path").distinct().collect()
-    return sorted(r["file_path"] for r in rows)
+    return sorted(r["file_path"] for r in parts.filter(folder == F.lit(newest)).select("file_path").distinct().collect())
 
 
 def merge_report_parts(report_line: DataFrame, prefix: str = BOOKING_REPORT_PREFIX) -> DataFrame | None:

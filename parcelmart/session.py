@@ -10,6 +10,8 @@ execution sizes shuffles at run time.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -80,18 +82,31 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 def scratch_path(spark: SparkSession, name: str, fallback: str | None = None) -> str:
     """A fresh, unique folder below the checkpoint root for one run's output.
 
-    When the session names no checkpoint folder (a local run without
-    configuration) and no ``fallback`` is given, a new local folder is set up
-    as the checkpoint root; a cluster always names a shared one.
+    When the session names no checkpoint folder and no ``fallback`` is given,
+    :func:`default_checkpoint_root` chooses one.
     """
     if fallback is None and not _configured_checkpoint(spark):
-        import tempfile
-
-        fallback = tempfile.mkdtemp(prefix="parcelmart-checkpoints-")
+        fallback = default_checkpoint_root(spark)
     root = checkpoint_root(spark, fallback)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def default_checkpoint_root(spark: SparkSession) -> str:
+    """A new folder for a session without ``spark.checkpoint.dir``.
+
+    A local session gets a local folder.  On a cluster it lies on Hadoop's
+    default file system, which all executors share; if that is the machine's
+    own disk, the setting is required.
+    """
+    sc = spark.sparkContext
+    if re.match(r"local(\[|\Z)", sc.master):
+        return tempfile.mkdtemp(prefix="parcelmart-checkpoints-")
+    home = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration()).getHomeDirectory()
+    if home.toUri().getScheme() == "file":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{home}/parcelmart-checkpoints-{uuid.uuid4().hex[:12]}"
+
+
 def _configured_checkpoint(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
@@ -107,7 +122,6 @@ def ship_package(spark: SparkSession) -> None:
     per context (clusters that install the package on every node do not need it).
     """
     import shutil
-    import tempfile
 
     sc = spark.sparkContext
     app = sc.applicationId
@@ -138,8 +152,8 @@ def ship_package(spark: SparkSession) -> None:
 def reliable_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` writes below the shared checkpoint folder.
 
-    Uses ``spark.checkpoint.dir``; only a session without one (a local run)
-    gets a new local folder.
+    Uses ``spark.checkpoint.dir``; a session without one gets the
+    folder that :func:`default_checkpoint_root` chooses.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -149,8 +163,6 @@ def reliable_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         root = configured.rstrip("/")
     else:
-        import tempfile
-
-        root = checkpoint_root(spark, tempfile.mkdtemp(prefix="parcelmart-checkpoints-"))
+        root = checkpoint_root(spark, default_checkpoint_root(spark))
     sc.setCheckpointDir(root)
     return root

@@ -152,11 +152,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
 def export_single_file(df: DataFrame, path: str, sep: str = ";", where: str | None = None) -> None:
     """Unload a (filtered) result as one headered file in the folder ``path``.
 
-    Meant for operational exports of bounded size; everything passes through one
-    writer task.
+    Meant for operational exports of bounded size: the result is computed in
+    parallel, and only the writing passes through one task.
     """
     out = df.filter(where) if where else df
-    write_delimited(out.coalesce(1), path, sep)
+    write_delimited(out.repartition(1), path, sep)
 
 
 def export_partitioned(df: DataFrame, path: str, by: str | Sequence[str], sep: str = ";") -> None:

@@ -31,7 +31,7 @@ def fetch_by_key(keys: DataFrame, key_col: str, fetch: Callable[[str], str | Non
                     errors.append(None)
                 except Exception as exc:  # the error is returned on the row
                     bodies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
                 stamps.append(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
             yield pd.DataFrame(
                 {"requested_key": pdf["requested_key"], "fetched_at": stamps, "body": bodies, "error": errors}

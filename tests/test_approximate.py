@@ -104,31 +104,31 @@ def test_embeddings_are_unit_vectors_and_prefixes_change_them(spark, sf001):
     assert np.allclose(enc(["a b"]), enc(["a b"])) and not np.allclose(enc(["query: a b"]), enc(["a b"]))
 
 
-def test_merge_report_parts_drops_every_trailer(spark, data_root):
-    from pyspark.sql import functions as F
-
-    root = os.path.join(data_root, "sf0.1")
-    rl = spark.read.parquet(os.path.join(root, "report_line.parquet"))
-    parts = reports.report_parts(rl)
-    merged = reports.merge_report_parts(rl)
-    expected = sum(rl.filter(F.col("file_path") == p).count() - 2 for p in parts)
-    assert merged.count() == expected
-    assert merged.filter(F.col("Booking ID").contains("\\")).count() == 0
+def test_merge_report_parts_takes_the_newest_parts_only(spark):
+    # Made-up report files: two days of parts and a newer report that was never split.
+    files = {
+        "2021-10-01/20211001_r_part1": ["Booking ID,Pieces", "old,1", "total"],
+        "2021-10-02/20211002_r_part1": ["Booking ID,Pieces", "a\\1,1", "total"],
+        "2021-10-02/20211002_r_part2": ["Pieces,Booking ID", "2,b", "3,c", "total"],
+        "2021-10-02/20211002_r": ["Booking ID,Pieces", "whole,1", "total"],
+        "2021-10-03/20211003_r": ["Booking ID,Pieces", "newer,1", "total"],
+    }
+    rows = [(f"landing/booking_report/{name}.csv", i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    merged = reports.merge_report_parts(spark.createDataFrame(rows, "file_path string, line_no long, line string"))
+    assert sorted((r["Booking ID"], r["Pieces"]) for r in merged.collect()) == [("a1", "1"), ("b", "2"), ("c", "3")]
 
 
-def test_approx_distinct_is_exact_when_small_and_close_when_large(spark):
+def test_distinct_per_group_counts_groups_of_any_size(spark):
     from pyspark.sql import functions as F
 
-    from parcelmart.plans.contacts import approx_distinct_per_group
+    from parcelmart.plans.contacts import distinct_per_group
 
     df = spark.range(0, 60000).select(
         F.when(F.col("id") < 50000, F.lit("big")).otherwise(F.lit(None).cast("string")).alias("g"),
         F.concat(F.lit("08"), (F.col("id") % 49000).cast("string")).alias("v"),
-    ).unionByName(spark.createDataFrame([("tiny", "x"), ("tiny", "x"), ("tiny", "y"), ("tiny", None)], "g string, v string"))
-    got = {r["g"]: r["recipients"] for r in approx_distinct_per_group(df, "g", "v").collect()}
-    assert got["tiny"] == 2
-    assert abs(got[None] - 10000) <= 0.02 * 10000
-    assert abs(got["big"] - 49000) <= 0.02 * 49000
+    ).unionByName(spark.createDataFrame([("tiny", "x"), ("tiny", "x"), ("tiny", "y"), ("tiny", None), ("none", None)], "g string, v string"))
+    got = {r["g"]: r["recipients"] for r in distinct_per_group(df, "g", "v").collect()}
+    assert got == {"tiny": 2, "none": 0, None: 10000, "big": 49000}
 
 
 def test_centre_ranker_matches_brute_force(spark):

@@ -98,6 +98,32 @@ def test_sla_mart_window_and_filters(spark, sf001):
     assert mart.select("stt_id").distinct().count() == kept.count()
 
 
+def test_sla_mart_has_no_copies_and_all_milestones(spark, sf001):
+    mart = logistics.sla_mart(spark, sf001)
+    assert mart.count() == mart.distinct().count()
+    assert mart.where("product is null or product = 'Jagopack'").isEmpty()
+    milestones = spark.read.parquet(os.path.join(sf001, "milestone.parquet")).columns
+    assert set(milestones) | {"month_pod"} <= set(mart.columns)
+
+
+def test_date_ranges_reach_the_scan(spark, sf001):
+    from parcelmart.plans import contacts
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    for job in (logistics.sla_mart, logistics.stuck_shipments, logistics.stuck_counts_by_stage, contacts.pos_report):
+        plan = job(spark, sf001)._jdf.queryExecution().toString()
+        assert "GreaterThanOrEqual(stt_booked_at" in plan and "LessThan(stt_booked_at" in plan, job.__name__
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_local_days_start_at_five_in_the_afternoon_utc(spark):
+    from parcelmart.functions import dates
+
+    df = spark.sql("select explode(array(timestamp_ntz'2021-10-01 16:59:59', timestamp_ntz'2021-10-01 17:00:00', timestamp_ntz'2021-10-02 16:59:59', timestamp_ntz'2021-10-02 17:00:00')) t")
+    found = [str(r.t) for r in df.where(dates.local_between("t", "2021-10-02", "2021-10-02")).collect()]
+    assert found == ["2021-10-01 17:00:00", "2021-10-02 16:59:59"]
+
+
 def test_stuck_shipments_are_open_and_recent(spark, sf001):
     from parcelmart.functions.logistics import CLOSED_STATUSES
 
