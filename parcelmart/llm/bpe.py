@@ -23,14 +23,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.session import ship_package
+from parcelmart.llm.common import prepare_workers
 from parcelmart.sources.tables import read_table
 
 #: Split pattern of the public byte-level vocabularies; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers before it starts afresh.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 500_000
 
 #: Characters of text that a worker splits at once.
 BATCH_CHARS = 2_000_000
@@ -240,7 +240,7 @@ def read_ranks(tokenizer_dir: str, name: str = "byte_bpe_50k.tiktoken") -> bytes
 
 def with_tokens(spark: SparkSession, df: DataFrame, rank_file: bytes, text: str = "text", into: str = "ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``into``: the token ids of ``text`` (array of ints; null and empty texts: an empty array)."""
-    ship_package(spark)
+    prepare_workers(spark)
     ranks = spark.sparkContext.broadcast(rank_file)
 
     @F.pandas_udf("array<int>")
@@ -258,7 +258,7 @@ def with_tokens(spark: SparkSession, df: DataFrame, rank_file: bytes, text: str
 
 def with_decoded(spark: SparkSession, df: DataFrame, rank_file: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add ``into``: the bytes (binary) that the token ids stand for; null ids give null."""
-    ship_package(spark)
+    prepare_workers(spark)
     ranks = spark.sparkContext.broadcast(rank_file)
 
     @F.pandas_udf("binary")
@@ -279,7 +279,7 @@ def token_digests(spark: SparkSession, df: DataFrame, rank_file: bytes, text: st
     and the decoded bytes hashed; both as lower-case hex.  Null texts count as
     empty.  A column of ``df`` with one of these names is replaced.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     ranks = spark.sparkContext.broadcast(rank_file)
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")

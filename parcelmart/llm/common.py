@@ -6,15 +6,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.session import scratch_path
+from parcelmart.session import scratch_path, ship_package
 
 #: ASCII capitals and their small letters, for case folding that leaves other scripts alone.
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Texts that a Python worker receives at once; whole texts can be long.
+TEXTS_PER_BATCH = 1000
+
 #: Rows with this remainder of crc32(id) modulo 4 are never learned from.
 HELD_OUT_REMAINDER = 2
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package and receive texts in small batches."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """Whether a row belongs to the held-out quarter, decided by its id alone."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 4 == HELD_OUT_REMAINDER

@@ -32,20 +32,26 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
             return labels
 
 
-def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str], least: int = 1) -> Iterator[pd.DataFrame]:
     """Whole groups of rows from batches that are sorted by ``keys``, several groups at once.
 
-    Every frame holds complete groups only; the last group of a batch waits for the next batch.
+    Every frame but the last has ``least`` rows or more and holds complete
+    groups only; the last group of a batch waits for the next batch.
     """
     held: list[pd.DataFrame] = []
+    size = 0
     for rows in batches:
         if rows.empty:
             continue
-        last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1).to_numpy()
-        start = len(rows) - int(np.argmin(last[::-1])) if not last.all() else 0
-        if start or (held and not (held[-1][keys].iloc[-1] == rows[keys].iloc[0]).all()):
-            yield pd.concat([*held, rows.iloc[:start]], ignore_index=True)
-            held = []
-        held.append(rows.iloc[start:])
+        if held and size >= least:
+            own = pd.concat([*held, rows], ignore_index=True)
+            last = (own[keys] == own[keys].iloc[-1]).all(axis=1).to_numpy()
+            start = len(own) - int(np.argmin(last[::-1])) if not last.all() else 0
+            if start:
+                yield own.iloc[:start].reset_index(drop=True)
+            held, size = [own.iloc[start:]], len(own) - start
+        else:
+            held.append(rows)
+            size += len(rows)
     if held:
         yield pd.concat(held, ignore_index=True)

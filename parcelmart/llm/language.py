@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import held_out
-from parcelmart.session import ship_package
+from parcelmart.llm.common import held_out, prepare_workers
 from parcelmart.sources.tables import read_table
 
 #: Byte positions per window at which filters start.
@@ -162,7 +161,7 @@ def with_language(spark: SparkSession, df: DataFrame, model: ByteNetwork | None,
     """
     if model is None:
         return df.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, p double")

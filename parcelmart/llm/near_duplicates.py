@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import broadcast_if_small, stored
+from parcelmart.llm.common import broadcast_if_small, prepare_workers, stored
 from parcelmart.llm.graphs import connected_components, sorted_groups
-from parcelmart.session import ship_package
 from parcelmart.sources.tables import read_table
 
 #: Slots per signature, their parts, and bits per slot.
@@ -44,7 +43,7 @@ _MIX = np.random.default_rng(11).integers(1, 2**63, (SLOTS + 64, 1), dtype="uint
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h
@@ -83,7 +82,7 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 def with_signatures(spark: SparkSession, docs: DataFrame, width: int, text: str = "text") -> DataFrame:
     """doc_id, n_shingles, set_hash (of the whole shingle set), slots, n_bytes; without the text."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.pandas_udf("n_shingles long, set_hash binary, slots array<int>, n_bytes long")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

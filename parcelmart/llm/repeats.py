@@ -27,9 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import broadcast_if_small, stored
+from parcelmart.llm.common import broadcast_if_small, prepare_workers, stored
 from parcelmart.llm.graphs import sorted_groups
-from parcelmart.session import ship_package
 from parcelmart.sources.tables import read_table
 
 #: Bytes from which a repeated string is removed.
@@ -163,30 +162,30 @@ def _segments_of(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     """Segments of all string starts, or of those in ``ranges`` (array of first, n) where the column exists."""
     limited = "ranges" in docs.columns
 
+    names = ["doc_id", "first", "n", "off", "anchor", "segment"]
+
+    def table(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        return pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, zip(*parts, strict=True), strict=True)})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for rows in batches:
-            for i, text in enumerate(rows["text"]):
+            for i, (doc_id, text) in enumerate(zip(rows["doc_id"], rows["text"], strict=True)):
                 data = np.frombuffer((text or "").encode(), "uint8")
                 ranges = [(r["first"], r["n"]) for r in rows["ranges"].iloc[i]] if limited else [(0, len(data) - length + 1)]
                 for begin, n in ranges:
                     for at in range(begin, begin + n, STRETCH):
                         part = data[at : min(at + STRETCH, begin + n) + length - 1]
                         first, count, off, key, whole = segments(part, length, anchor)
-                        if len(first):
-                            yield pd.DataFrame({"doc_id": rows["doc_id"].iloc[i], "first": first + at, "n": count, "off": off, "anchor": key.view("int64"), "segment": whole.view("int64")})
-
-    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for part in cut(batches):
-            held.append(part)
-            size += len(part)
-            if size > 50_000:
-                yield pd.concat(held)
-                held, size = [], 0
+                        held.append((np.full(len(first), doc_id), first + at, count, off, key.view("int64"), whole.view("int64")))
+                        size += len(first)
+                if size > 20_000:
+                    yield table(held)
+                    held, size = [], 0
         if held:
-            yield pd.concat(held)
+            yield table(held)
 
-    return docs.mapInPandas(joined, _SEGMENT)
+    return docs.mapInPandas(cut, _SEGMENT)
 
 
 def _judged(docs: DataFrame, chosen: DataFrame, length: int, anchor: int) -> DataFrame:
@@ -204,7 +203,7 @@ def _judged(docs: DataFrame, chosen: DataFrame, length: int, anchor: int) -> Dat
             yield pd.DataFrame(out, columns=["anchor", "segment", "n", "copies", "before", "behind"])
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in sorted_groups(batches, ["anchor"]):
+        for rows in sorted_groups(batches, ["anchor"], SEGMENTS // 2):
             ends = np.flatnonzero(np.r_[rows["anchor"].to_numpy()[1:] != rows["anchor"].to_numpy()[:-1], True]) + 1
             begin = 0
             while begin < len(rows):
@@ -227,7 +226,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = LENGTH, t
     ``docs`` has a unique integer doc_id and ``text``.  Spans are maximal runs
     (a, b) of UTF-8 bytes, b excluded, in order; documents without any are left out.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     docs = docs.select("doc_id", F.col(text).alias("text"))
     found, source = [], docs
     for anchor in (length // 4, length * 3 // 4, length):

@@ -11,6 +11,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from parcelmart.llm.bpe import SPLIT_PATTERN, read_ranks
+from parcelmart.llm.common import prepare_workers
 from parcelmart.sources.tables import read_table
 
 #: Lengths per block of the two-level suffix sums.
@@ -19,6 +20,7 @@ BLOCK = 1024
 
 def encoded_lengths(spark: SparkSession, df: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
     """One column ``n_tokens``: each row's encoded length (null texts: 0)."""
+    prepare_workers(spark)
     ranks = spark.sparkContext.broadcast(rank_file)
     pattern = SPLIT_PATTERN
 

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import fit_logistic, held_out
-from parcelmart.session import ship_package
+from parcelmart.llm.common import fit_logistic, held_out, prepare_workers
 from parcelmart.sources.tables import read_table
 
 #: Labelled texts to learn from: at most so many of each class, none longer than so many characters.
@@ -124,7 +123,7 @@ def with_toxicity(spark: SparkSession, df: DataFrame, model: CompressionModel |
     """
     if model is None:
         return df.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
