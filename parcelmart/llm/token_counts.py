@@ -11,7 +11,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from parcelmart.llm.bpe import SPLIT_PATTERN, read_ranks
-from parcelmart.llm.common import prepare_workers
+from parcelmart.llm.common import prepare_workers, stored
 from parcelmart.sources.tables import read_table
 
 #: Lengths per block of the two-level suffix sums.
@@ -89,4 +89,5 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 def corpus_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token totals of ``documents`` for every context limit."""
     ranks = read_ranks(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return context_totals(length_histogram(encoded_lengths(spark, read_table(spark, root, "documents"), ranks)))
+    histogram = length_histogram(encoded_lengths(spark, read_table(spark, root, "documents"), ranks))
+    return context_totals(stored(spark, histogram, "lengths"))
