@@ -17,7 +17,7 @@ LOCAL_OFFSET_HOURS = 7
 
 #: Text shape accepted by :func:`parse_timestamp`: ``yyyy-MM-dd HH:mm:ss`` with
 #: an optional fraction of one to six digits.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def as_timestamp(value: str | _dt.datetime) -> _dt.datetime:

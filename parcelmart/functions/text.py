@@ -64,7 +64,7 @@ def file_date_prefix(name_col: Column | str) -> Column:
     """Date in the first eight characters of a file name (``yyyyMMdd``); NULL when invalid."""
     head = F.substring(_c(name_col), 1, 8)
     return F.when(
-        head.rlike(r"^\d{8}$"), F.try_to_timestamp(head, F.lit("yyyyMMdd")).cast("date")
+        head.rlike(r"^\d{8}\z"), F.try_to_timestamp(head, F.lit("yyyyMMdd")).cast("date")
     )
 
 
@@ -72,7 +72,7 @@ def file_date_before_underscore(name_col: Column | str) -> Column:
     """Date written before the first ``_`` of a file name (``yyyyMMdd``); NULL when invalid."""
     head = F.substring_index(_c(name_col), "_", 1)
     return F.when(
-        head.rlike(r"^\d{8}$"), F.try_to_timestamp(head, F.lit("yyyyMMdd")).cast("date")
+        head.rlike(r"^\d{8}\z"), F.try_to_timestamp(head, F.lit("yyyyMMdd")).cast("date")
     )
 
 

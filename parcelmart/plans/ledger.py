@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.functions.dates import ts_lit
+from parcelmart.functions.dates import month_label, ts_lit
 from parcelmart.functions.money import signed_amount, signed_amount_debit_or_negative
 from parcelmart.operators.merge import replace_by_key
-from parcelmart.operators.reshape import latest_per_key, pivot_mean
+from parcelmart.operators.reshape import latest_per_key, max_row_per_key, pivot_mean
 from parcelmart.sources.tables import Tables
 
 #: Start of the newest ledger batch in the default run.
@@ -185,3 +185,35 @@ def ledger_orphan_entries(spark: SparkSession, root: str) -> DataFrame:
     return led.join(known, "pg_trx_stt_no", "left_anti").select(
         "pg_trx_id", "pg_trx_stt_no", "pg_trx_type", "pg_trx_amount", "pg_trx_activity", "pg_trx_created_at"
     )
+
+
+def agent_accounts(ledger: DataFrame, waybill: DataFrame) -> DataFrame:
+    """Commissions, other movements and balance per drop-off agent and month.
+
+    Entries are summed per waybill number and month first, so the join with the
+    numbers' current agents moves few rows and every number counts once.
+    """
+    kind, no = F.col("pg_trx_type"), F.col("pg_trx_stt_no")
+    amount = F.coalesce(signed_amount("pg_trx_amount", "pg_trx_activity"), F.lit(0).cast(MONEY))
+    is_commission = F.coalesce(kind.contains("comission") | kind.contains("commission"), F.lit(False))
+    zero = F.lit(0).cast(MONEY)
+    months = ledger.filter(no.isNotNull()).distinct().groupBy(no.alias("stt_no"), month_label("pg_trx_created_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(is_commission, amount).otherwise(zero)).alias("c"),
+        F.sum(F.when(is_commission, zero).otherwise(amount)).alias("o"),
+    )
+    agents = max_row_per_key(waybill.select("stt_no", "stt_updated_at", "stt_id", "pos_code"), "stt_no", ["stt_updated_at", "stt_id"])
+    total = lambda x: F.sum(x).cast("decimal(28,2)")
+    return months.join(agents, "stt_no").groupBy("pos_code", "month").agg(
+        F.count(F.lit(1)).alias("waybills"),
+        F.sum("n").alias("entries"),
+        total(F.col("c")).alias("commission"),
+        total(F.col("o")).alias("other"),
+        total(F.col("c") + F.col("o")).alias("balance"),
+    )
+
+
+def agent_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly account statement of every drop-off agent."""
+    t = Tables(spark, root)
+    return agent_accounts(t.ledger_entry, t.waybill)

@@ -44,6 +44,25 @@ def test_booking_filter(spark: SparkSession, root: str) -> DataFrame:
     return without_test_bookings(Tables(spark, root).waybill)
 
 
+# --- corporate agreements -----------------------------------------------------------
+
+#: Booking source of corporate clients, and the agreement that promises delivery within a day.
+CORPORATE_SOURCE, ONE_DAY_AGREEMENT = "CORPORATE", "Onepack"
+
+
+def with_agreed_product(waybill: DataFrame, corporate_sla: DataFrame) -> DataFrame:
+    """Replace ``product`` by ``ONEPACK`` for clients with a one-day agreement; ``booked_product`` keeps the old one.
+
+    Texts are compared exactly.  A client listed several times has an agreement
+    if any of its rows is one, and never multiplies a waybill.
+    """
+    agreed = corporate_sla.filter((F.col("sla_edit") == ONE_DAY_AGREEMENT) & F.col("nama_customer").isNotNull())
+    clients = agreed.select(F.col("code_customer").alias("_client")).distinct()
+    match = (waybill["client_code"] == clients["_client"]) & (waybill["source"] == CORPORATE_SOURCE)
+    product = F.when(F.col("_client").isNotNull(), F.lit("ONEPACK")).otherwise(F.col("booked_product"))
+    return waybill.join(clients, match, "left").withColumnRenamed("product", "booked_product").withColumn("product", product).drop("_client")
+
+
 # --- promised days ------------------------------------------------------------------
 
 
@@ -393,6 +412,25 @@ def stuck_shipments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return rows.select(*STUCK_COLUMNS)
 
 
+def tickets_to_open(stuck: DataFrame, ticket: DataFrame) -> DataFrame:
+    """Stuck shipments without a ticket, open or closed, for their journey stage: one row per number and stage.
+
+    Values come from the row with the greatest ``stt_id`` and its earliest
+    deadline.  Tickets match after trimming, ignoring case.
+    """
+    text = lambda c: F.lower(F.trim(c))
+    known = ticket.select(text("stt_no").alias("_no"), text("grouping").alias("_stage")).distinct()
+    missing = stuck.join(known, (text(stuck["stt_no"]) == known["_no"]) & (text(stuck["stage"]) == known["_stage"]), "left_anti")
+    first = F.min(F.struct((-F.col("stt_id")).alias("order"), "eta_sla", "stt_id", "channel", "last_status")).alias("f")
+    return missing.groupBy("stt_no", "stage").agg(first).select("stt_no", "stage", "f.stt_id", "f.channel", "f.last_status", "f.eta_sla")
+
+
+def stuck_ticket_queue(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Support tickets to open now for stuck shipments."""
+    t = Tables(spark, root)
+    return tickets_to_open(_stuck_rows(t, as_of, open_only=True).filter(F.col("valid_final") == "FALSE"), t.ticket)
+
+
 # --- report flag --------------------------------------------------------------------------
 
 
@@ -402,7 +440,7 @@ def batch_date(as_of: str) -> Column:
 
 
 def report_flag_column(status: Column | str, as_of: str) -> Column:
-    today = D.local_today(as_of)
+    today = D.utc_today(as_of)
     return L.report_flag(
         status, batch_date(as_of), F.date_sub(D.date_lit(today), 1), D.date_lit(today)
     )
@@ -533,7 +571,7 @@ def with_zone(df: DataFrame, zone_map: DataFrame) -> DataFrame:
     Tier 1 matches the marker-free ``area,sub-district`` key against the zone
     rows' ``area, sub-district`` (the separators differ on purpose), the city
     code and the trimmed regency; trailing blanks do not count.  Tier 2 applies
-    only to addresses without a regency part and matches the trimmed key
+    only to addresses without a regency part (or a blank one) and matches the trimmed key
     against the zone rows' trimmed ``sub-district, regency``.  Remark and zone
     each take tier 1, else tier 2; several matches give several rows; a missing
     zone is ``Undefined``.
@@ -554,7 +592,7 @@ def with_zone(df: DataFrame, zone_map: DataFrame) -> DataFrame:
         tier2,
         (F.trim(j1["_zkey"]) == F.trim(tier2["_t2_mapping"]))
         & (F.trim(j1["destination"]) == F.trim(tier2["_t2_code"]))
-        & (j1["_ztail"] == F.lit("")),
+        & (F.trim(j1["_ztail"]) == F.lit("")),
         "left",
     )
     return (
@@ -599,6 +637,7 @@ def sla_mart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: i
     Bookings of local today and the ``days`` days before are recomputed; the
     result replaces the mart's rows by ``stt_no``.  Lookup rows that repeat do
     not repeat a booking: a waybill has one row for each different promise.
+    Corporate one-day agreements decide the product that promises are made for.
     """
     t = Tables(spark, root)
     today = D.local_today(as_of)
@@ -609,7 +648,7 @@ def sla_mart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: i
         "origin", "destination", "origin_district", "destination_district", "fwd_area_origin", "fwd_area_dest",
         "product", "stt_total_amount", "chargeable_weight",
     )
-    rows = with_promised_days(w, t.district, t.lane_estimate)
+    rows = with_promised_days(with_agreed_product(w, t.corporate_sla), t.district, t.lane_estimate)
     product = F.when(F.col("product") == "Jagopack", "JAGOPACK").otherwise(F.coalesce("product", F.lit("undefined")))
     rows = with_sla_outcome(rows.withColumn("product", product).distinct(), as_of)
     rows = with_zone(rows, t.zone_map).withColumnRenamed("zone", "update_zona_oktober")

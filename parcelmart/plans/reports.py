@@ -8,7 +8,7 @@ cleaning run on the executors, record by record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.functions.dates import reformat_timestamp
@@ -18,9 +18,10 @@ from parcelmart.functions.text import (
     file_name,
     normalize_headers,
     scrub_control_chars,
+    strip_backslashes,
 )
 from parcelmart.operators.clean import drop_last_per_group
-from parcelmart.sources.files import newest_report_path, report_records
+from parcelmart.sources.files import CSV_RECORD_OPTIONS, newest_report_path, parse_header, report_records
 from parcelmart.sources.tables import Tables
 
 #: Landing folders of the two report kinds.
@@ -101,35 +102,64 @@ def delivery_report_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _empty(spark, DELIVERY_COLUMNS) if out is None else out
 
 
-def report_parts(report_line: DataFrame, prefix: str = BOOKING_REPORT_PREFIX) -> list[str]:
-    """The ``_part<N>`` files of the newest day below ``prefix`` that has any; whole reports are left out."""
+def parsed_reports(lines: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Records of many landed reports, without headers and trailers, and the field names per header text.
+
+    All files are parsed in one pass: ``_r`` holds the fields by position and
+    ``_header`` the header of the record's own file.  Only the distinct header
+    texts, one per report layout, reach the driver.
+    """
+    first = F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header")
+    files = lines.groupBy("file_path").agg(first, F.max("line_no").alias("_last"))
+    seen = files.filter(F.col("_header").isNotNull()).groupBy("_header").agg(F.min("file_path").alias("p")).orderBy("p").collect()
+    headers = {r["_header"]: parse_header(r["_header"]) for r in seen}
+    schema = ", ".join(f"_f{i} string" for i in range(max(map(len, headers.values()), default=1)))
+    records = lines.join(files, "file_path").filter((F.col("line_no") > 1) & (F.col("line_no") < F.col("_last")))
+    return records.select("file_path", "line_no", "_header", F.from_csv("line", schema, CSV_RECORD_OPTIONS).alias("_r")), headers
+
+
+def field(headers: dict[str, list[str]], name: str) -> Column:
+    """The field that a record's own header calls ``name``; NULL where it has none."""
+    found = [F.when(F.col("_header") == h, F.col(f"_r._f{names.index(name)}")) for h, names in headers.items() if name in names]
+    return F.coalesce(*found) if found else F.lit(None).cast("string")
+
+
+def merge_report_parts(report_line: DataFrame, prefix: str = BOOKING_REPORT_PREFIX) -> DataFrame | None:
+    """The ``_part<N>`` files of the newest day that has any, appended by column name without their trailers.
+
+    Backslashes are removed from ``Booking ID`` before control characters are
+    scrubbed from every value; headers keep their landed names.
+    """
     parts = report_line.filter(F.col("file_path").startswith(prefix) & F.col("file_path").rlike(r"_part[0-9]+\.csv\z"))
     folder = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
     newest = parts.agg(F.max(folder)).first()[0]
     if newest is None:
-        return []
-    return sorted(r["file_path"] for r in parts.filter(folder == F.lit(newest)).select("file_path").distinct().collect())
+        return None
+    records, headers = parsed_reports(parts.filter(folder == F.lit(newest)))
+    names = dict.fromkeys(n for own in headers.values() for n in own)
+    values = {n: field(headers, n) for n in names}
+    return records.select(*[scrub_control_chars(strip_backslashes(v) if n == "Booking ID" else v).alias(n) for n, v in values.items()])
 
 
-def merge_report_parts(report_line: DataFrame, prefix: str = BOOKING_REPORT_PREFIX) -> DataFrame | None:
-    """The newest day's report parts appended by column name, each without its trailer.
+def latest_delivery_status(report_line: DataFrame) -> DataFrame:
+    """Each waybill's newest row over all delivery reports, and how many rows report it.
 
-    Backslashes are removed from ``Booking ID`` before control characters are
-    scrubbed from every value; headers keep their landed names.
+    Every report is cleaned like the newest one.  The row comes whole from the
+    greatest file path, there from the last record.
     """
-    out = None
-    for path in report_parts(report_line, prefix):
-        records, names = report_records(report_line, path)
-        rows = drop_last_per_group(records, "file_path", "line_no")
-        cols = []
-        for i, n in enumerate(names):
-            v = F.col(f"_f{i}")
-            if n == "Booking ID":
-                v = F.translate(v, "\\", "")
-            cols.append(scrub_control_chars(v).alias(n))
-        part = rows.select(*cols)
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
+    records, raw = parsed_reports(report_line.filter(F.col("file_path").startswith(DELIVERY_REPORT_PREFIX)))
+    headers = {h: normalize_headers(names) for h, names in raw.items()}
+    values = {c: field(headers, c) for c in DELIVERY_COLUMNS[1:]}
+    values = {c: reformat_timestamp(v) if c in REPORT_TIME_COLUMNS else v for c, v in values.items()}
+    created = file_date_before_underscore(file_name("file_path")).alias("created_at")
+    rows = records.select("file_path", "line_no", created, *[v.alias(c) for c, v in values.items()]).filter(F.trim("sttno") != "")
+    newest = rows.groupBy("sttno").agg(F.max(F.struct("file_path", "line_no", *[c for c in DELIVERY_COLUMNS if c != "sttno"])).alias("r"), F.count(F.lit(1)).alias("reports"))
+    return newest.select(*[F.col("sttno" if c == "sttno" else f"r.{c}").alias(c) for c in DELIVERY_COLUMNS], "reports")
+
+
+def delivery_report_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reported delivery status of every waybill, for days that the daily ingest missed."""
+    return latest_delivery_status(Tables(spark, root).report_line)
 
 
 def report_date_folder(path: str) -> str:

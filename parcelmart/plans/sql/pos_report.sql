@@ -10,6 +10,6 @@ SELECT w.stt_no AS stt_number, w.source AS channel, w.last_status AS status, w.p
             WHEN left(w.recipient_phone, 3) = '+62' THEN '0' || substring(w.recipient_phone, 4)
             ELSE w.recipient_phone END AS destination_phone,
        w.pos_code, a.c AS pos_phone, date_trunc('minute', w.stt_booked_at) AS stt_created_date,
-       DATE '2021-11-14' AS da_batchdate, '0' AS flag
+       DATE '2021-11-14' AS da_batchdate, CASE WHEN w.last_status IN ('CANX', 'CNX', 'STT REMOVE') THEN '1' WHEN w.last_status IS NULL THEN '0' ELSE '2' END AS flag
 FROM waybill w LEFT JOIN a ON a.poscode = w.pos_code
 WHERE CAST(w.stt_booked_at + INTERVAL 7 HOUR AS DATE) BETWEEN DATE '2021-11-15' AND DATE '2021-11-16'

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmart.functions.dates import parse_timestamp
 from parcelmart.operators.reshape import max_row_per_key
 from parcelmart.sources.tables import Tables
 
@@ -84,6 +85,47 @@ def tracking_status_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return status_mismatches(t.tracking_reply, t.waybill)
 
 
+#: What the status sync reads from a reply.
+EVENT_SCHEMA = "stts array<struct<history: array<struct<status: string, created_at: string>>>>"
+
+
+def latest_events(replies: DataFrame) -> DataFrame:
+    """Per requested number (trimmed, upper case): time and status of its latest event over all replies.
+
+    Entries without a status or a plain ``yyyy-MM-dd HH:mm:ss`` time do not count.
+    """
+    entries = F.get(F.from_json("body", EVENT_SCHEMA)["stts"], 0)["history"]
+    events = replies.select(F.upper(F.trim("stt_no")).alias("_no"), F.explode(entries).alias("e"))
+    at = F.when(F.char_length("e.created_at") == 19, parse_timestamp(F.col("e.created_at")))
+    events = events.select("_no", at.alias("at"), F.col("e.status").alias("status")).filter(F.col("at").isNotNull() & F.col("status").isNotNull())
+    return events.groupBy("_no").agg(F.max(F.struct("at", "status")).alias("_event"))
+
+
+def with_tracked_status(waybill: DataFrame, replies: DataFrame) -> DataFrame:
+    """All waybills, brought up to date where the tracking service knows a later event; ``changed`` marks them.
+
+    A delivery event also fills a missing delivery date.  Applying the same
+    replies again changes nothing.
+    """
+    latest = latest_events(replies)
+    j = waybill.join(latest, waybill["stt_no"] == latest["_no"], "left")
+    at, status = F.col("_event.at"), F.col("_event.status")
+    changed = F.coalesce(at > F.col("stt_updated_at"), F.lit(False))
+    new = {
+        "last_status": F.when(changed, status).otherwise(F.col("last_status")),
+        "stt_updated_at": F.when(changed, at).otherwise(F.col("stt_updated_at")),
+        "stt_pod_date": F.coalesce("stt_pod_date", F.when(changed & (status == "POD"), at)),
+    }
+    return j.select(*[new.get(c, F.col(c)).alias(c) for c in waybill.columns], changed.alias("changed"))
+
+
+def tracking_status_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Last status, update time and delivery date of every waybill after re-checked tracking replies."""
+    t = Tables(spark, root)
+    w = t.waybill.select("stt_id", "stt_no", "last_status", "stt_updated_at", "stt_pod_date")
+    return with_tracked_status(w, t.tracking_recheck)
+
+
 def backfill_from_service(keys: DataFrame, key_col: str, fetch, out_path: str | None = None, keys_per_file: int = 2, partitions: int = 8) -> DataFrame:
     """Look every key up at the tracking service and flatten the replies.
 

@@ -23,6 +23,10 @@ TABLES = (
     "zone_map",
     "agent_contact",
     "branch_grid",
+    "corporate_sla",
+    "cargo_leg",
+    "ticket",
+    "tracking_recheck",
 )
 
 

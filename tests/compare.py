@@ -13,6 +13,7 @@ import duckdb
 TABLES = (
     "waybill", "milestone", "piece_history_raw", "ledger_entry", "report_line", "tracking_reply",
     "qa_sample", "district", "lane_estimate", "zone_map", "agent_contact", "branch_grid",
+    "corporate_sla", "cargo_leg", "ticket", "tracking_recheck",
 )
 
 

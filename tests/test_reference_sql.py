@@ -11,6 +11,8 @@ from parcelmart.plans.reference_sql import reference_sql, reference_sql_names
 MODULES = [
     "parcelmart.plans.logistics",
     "parcelmart.plans.ledger",
+    "parcelmart.plans.corporate",
+    "parcelmart.plans.journeys",
     "parcelmart.plans.pieces",
     "parcelmart.plans.contacts",
     "parcelmart.plans.reports",
