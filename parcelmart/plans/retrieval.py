@@ -257,116 +257,65 @@ def _unit(vec: Column) -> Column:
     return F.when((F.size(vec) > 0) & (n > 0), F.transform(vec, lambda x: x.cast("double") / n))
 
 
-#: Largest broadcast of k-means centres (bytes of the double matrix).
-MAX_CENTRE_BYTES = 64 << 20
-#: Training passages sampled per centre at least.
-TRAIN_ROWS_PER_CENTRE = 64
+def centre_ranker(spark: SparkSession, centers: np.ndarray, top: int, sizes: np.ndarray | None = None, least: int = 0):
+    """Arrow UDF: ids of the centres with the greatest dot product, best first.
 
-#: Cluster id of vectors whose length differs from the centres' (they are only
-#: compared with each other).
-OTHER_LENGTH = -1
-
-
-def centre_ranker(spark: SparkSession, centers: np.ndarray, top: int):
-    """Arrow UDF: ids of the ``top`` centres with the greatest dot product, best first.
-
-    The centre matrix is broadcast once (its size is fixed by the cluster count
-    and vector length, not by the data); each Arrow batch of unit vectors is
-    scored with one matrix product.  Vectors of another length get
-    ``[OTHER_LENGTH]``.
+    Gives ``top`` centres, or as many more as hold ``least`` vectors together by
+    ``sizes``.  Vectors of another length get one id of their own per length,
+    below zero.
     """
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(np.ascontiguousarray(centers, dtype=np.float64))
+    shared = spark.sparkContext.broadcast((np.ascontiguousarray(centers, dtype=np.float64), sizes))
     dim = centers.shape[1]
-    top = min(top, centers.shape[0])
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def rank_centres(units: pd.Series) -> pd.Series:
-        m = shared.value
-        out = [[OTHER_LENGTH]] * len(units)
-        rows = [i for i, u in enumerate(units) if u is not None and len(u) == dim]
-        if rows:
-            scores = np.stack([np.asarray(units.iat[i], dtype=np.float64) for i in rows]) @ m.T
-            if top < scores.shape[1]:
-                part = np.argpartition(-scores, top - 1, axis=1)[:, :top]
-            else:
-                part = np.tile(np.arange(scores.shape[1]), (len(rows), 1))
-            order = np.argsort(-np.take_along_axis(scores, part, axis=1), axis=1, kind="stable")
-            best = np.take_along_axis(part, order, axis=1)
-            for i, b in zip(rows, best):
-                out[i] = b.tolist()
+        m, held = shared.value
+        out = []
+        for u in units:
+            if u is None or len(u) != dim:
+                out.append([-1 if u is None else -1 - len(u)])
+                continue
+            order = np.argsort(-(m @ np.asarray(u, dtype=np.float64)), kind="stable")
+            n = top if held is None else max(top, int(np.searchsorted(np.cumsum(held[order]), least)) + 1)
+            out.append(order[:n].tolist())
         return pd.Series(out)
 
     return rank_centres
 
 
-def nearest_passages(
-    samples: DataFrame,
-    k: int = TOP_K,
-    clusters: int | None = None,
-    probes: int = 16,
-    iterations: int = 5,
-    seed: int = 7,
-    train_rows: int = 200_000,
-) -> DataFrame:
+def nearest_passages(samples: DataFrame, k: int = TOP_K, clusters: int | None = None, probes: int = 16, iterations: int = 5, seed: int = 7) -> DataFrame:
     """Approximate ``k`` nearest pool passages per query by base-model cosine (inverted file).
 
-    Passages are clustered with Spark ML k-means on unit vectors, trained on a
-    sample of about ``train_rows`` passages (more when there are many
-    centres); every passage then sits in its nearest cluster and each query
-    scans the ``probes`` clusters whose centres are closest to it.  Only the
-    centres (within ``MAX_CENTRE_BYTES``) reach the driver; they are broadcast
-    to the Arrow UDF that scores vectors against them.  Scores returned are
-    exact cosines of the passages found.
+    The whole pool is clustered with k-means on unit vectors into ``clusters``
+    groups (default: the square root of the pool's size).  Each query scans the
+    ``probes`` clusters whose centres are closest, and more where these hold
+    fewer than ``k`` passages, so it gets ``k`` rows whenever the pool has them.
+    Vectors are compared with vectors of their own length only.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    pool = passage_pool(samples).withColumn("unit", _unit(F.col("vec"))).filter(F.col("unit").isNotNull())
-    stats = pool.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("unit")).alias("dim")).first()
-    n, dim = stats["n"], stats["dim"]
-    if n == 0:
-        return samples.sparkSession.createDataFrame([], "query_id bigint, rank int, passage_id bigint, score double")
-    # About sqrt(n) clusters keeps both the centre scoring and each probed
-    # cluster near sqrt(n) vectors; the broadcast centre matrix stays within
-    # its byte budget.
-    c = clusters or max(1, min(int(math.sqrt(n)), MAX_CENTRE_BYTES // (8 * dim)))
+    spark = samples.sparkSession
+    reliable_checkpoint_dir(spark)
+    pool = passage_pool(samples).select("passage_id", _unit(F.col("vec")).alias("unit")).filter(F.col("unit").isNotNull()).checkpoint(eager=True)
+    lengths = pool.groupBy(F.size("unit").alias("dim")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "dim").first()
+    if lengths is None:
+        return spark.createDataFrame([], "query_id bigint, rank int, passage_id bigint, score double")
+    c = clusters or max(1, int(math.sqrt(lengths["n"])))
     km = KMeans(k=c, seed=seed, maxIter=iterations, initMode="random", featuresCol="features", distanceMeasure="cosine")
-    sample_rows = max(train_rows, TRAIN_ROWS_PER_CENTRE * c)
-    train = pool if n <= sample_rows else pool.sample(fraction=sample_rows / n, seed=seed)
-    model = km.fit(train.filter(F.size("unit") == F.lit(dim)).select(array_to_vector("unit").alias("features")))
+    model = km.fit(pool.filter(F.size("unit") == lengths["dim"]).select(array_to_vector("unit").alias("features")))
     centers = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
-    probes = max(1, min(probes, len(centers)))
-    nearest_centre = centre_ranker(samples.sparkSession, centers, 1)
-    probe_centres = centre_ranker(samples.sparkSession, centers, probes)
-
-    # The cluster of every passage and the probed clusters of every query are
-    # written once to the shared checkpoint folder: the join below then reads
-    # them instead of re-evaluating the centre scores, and a lost executor
-    # does not send the job back to the clustering.
-    reliable_checkpoint_dir(samples.sparkSession)
-    assigned = pool.select(
-        "passage_id", "vec", "unit", F.get(nearest_centre(F.col("unit")), 0).alias("cluster"),
-    ).checkpoint(eager=True)
-    queries = samples.select("query_id", F.col("query_vec_a").alias("qvec")).withColumn("qunit", _unit(F.col("qvec")))
-    queries = queries.filter(F.col("qunit").isNotNull())
-    probed = queries.select(
-        "query_id", "qvec", "qunit", F.explode(probe_centres(F.col("qunit"))).alias("cluster"),
-    ).checkpoint(eager=True)
-    # Candidates are ordered by the dot product of unit vectors (one array pass per
-    # pair); the exact cosine is computed only for the few rows kept per query.
-    margin = k + 5
-    cand = probed.join(assigned, "cluster", "inner").select(
-        "query_id", "passage_id", "qvec", "vec", dot(F.col("qunit"), F.col("unit")).alias("_approx")
-    )
-    short = rank_rows(cand, ["query_id"], [F.col("_approx").desc(), F.col("passage_id").asc()], "_pre")
-    short = short.filter(F.col("_pre") <= F.lit(margin)).select(
-        "query_id", "passage_id", cosine(F.col("qvec"), F.col("vec")).alias("score")
-    ).filter(F.col("score").isNotNull())
-    ranked = rank_rows(short, ["query_id"], [F.col("score").desc(), F.col("passage_id").asc()])
-    return ranked.filter(F.col("rank") <= F.lit(k)).select(
-        "query_id", F.col("rank").cast("int").alias("rank"), "passage_id", "score"
-    )
+    assigned = pool.withColumn("cluster", F.get(centre_ranker(spark, centers, 1)(F.col("unit")), 0)).checkpoint(eager=True)
+    sizes = np.zeros(len(centers), "int64")
+    for r in assigned.filter("cluster >= 0").groupBy("cluster").count().collect():
+        sizes[r["cluster"]] = r["count"]
+    probed = centre_ranker(spark, centers, probes, sizes, k)
+    queries = samples.select("query_id", _unit(F.col("query_vec_a")).alias("qunit")).filter(F.col("qunit").isNotNull())
+    queries = queries.select("query_id", "qunit", F.explode(probed(F.col("qunit"))).alias("cluster")).checkpoint(eager=True)
+    scored = queries.join(assigned, "cluster").select("query_id", "passage_id", dot(F.col("qunit"), F.col("unit")).alias("score"))
+    ranked = rank_rows(scored, ["query_id"], [F.col("score").desc(), F.col("passage_id").asc()])
+    return ranked.filter(F.col("rank") <= F.lit(k)).select("query_id", F.col("rank").cast("int").alias("rank"), "passage_id", "score")
 
 
 def nearest_passages_approx(spark: SparkSession, root: str) -> DataFrame:

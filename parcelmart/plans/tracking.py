@@ -126,7 +126,7 @@ def tracking_status_sync(spark: SparkSession, root: str) -> DataFrame:
     return with_tracked_status(w, t.tracking_recheck)
 
 
-def backfill_from_service(keys: DataFrame, key_col: str, fetch, out_path: str | None = None, keys_per_file: int = 2, partitions: int = 8) -> DataFrame:
+def backfill_from_service(keys: DataFrame, key_col: str, fetch, out_path: str | None = None, keys_per_file: int = 2, partitions: int | None = None) -> DataFrame:
     """Look every key up at the tracking service and flatten the replies.
 
     With ``out_path`` the flattened rows are also written as numbered ``;``

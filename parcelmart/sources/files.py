@@ -19,6 +19,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelmart.session import reliable_checkpoint_dir
+
 #: CSV writer options: RFC 4180 quoting, no trimming, empty text stays empty.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -198,11 +200,13 @@ def number_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataF
     keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = keys.repartitionByRange(n, key).sortWithinPartitions(key)
+    # Saved once: counting and numbering must see the same partitions.
+    reliable_checkpoint_dir(df.sparkSession)
     local = ranged.select(
         key,
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
+    ).checkpoint(eager=True)
     starts = local.groupBy("_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     from pyspark.sql import Window
 

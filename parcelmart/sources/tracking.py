@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 REPLY_SCHEMA = "requested_key string, fetched_at timestamp_ntz, body string, error string"
 
 
-def fetch_by_key(keys: DataFrame, key_col: str, fetch: Callable[[str], str | None], partitions: int = 8) -> DataFrame:
+def fetch_by_key(keys: DataFrame, key_col: str, fetch: Callable[[str], str | None], partitions: int | None = None) -> DataFrame:
     """One reply per distinct non-NULL key: ``requested_key, fetched_at, body, error``."""
     distinct = keys.select(F.col(key_col).alias("requested_key")).filter(F.col("requested_key").isNotNull()).distinct()
 
@@ -37,4 +37,4 @@ def fetch_by_key(keys: DataFrame, key_col: str, fetch: Callable[[str], str | Non
                 {"requested_key": pdf["requested_key"], "fetched_at": stamps, "body": bodies, "error": errors}
             )
 
-    return distinct.repartition(partitions).mapInPandas(call, REPLY_SCHEMA)
+    return distinct.repartition(partitions or keys.sparkSession.sparkContext.defaultParallelism).mapInPandas(call, REPLY_SCHEMA)

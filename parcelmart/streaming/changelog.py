@@ -1,14 +1,14 @@
 """Keyed upserts from a stream into plain Parquet, exactly once.
 
 Parquet has no row-level update, so an upserted table is kept as a change log:
-each micro-batch writes the complete new row set of every key it touched into
-its own folder ``batch_id=<n>``.  The current table is, per key, the rows of the
-newest batch that wrote the key (:func:`current_view`).  A micro-batch that runs
-again after a failure overwrites its own folder and reads only older batches,
-so replays neither lose nor double rows.
-
-Reading the whole log for every micro-batch would grow with the stream's age,
-so every ``snapshot_every`` batches the current view is also written as a
+each micro-batch writes its own rows, merged within the batch, into a folder
+``batch_id=<n>``.  The current table is the merge of all of them
+(:func:`merged_view`).  A merge picks rows per key, such as the newest, and must
+not depend on how rows are grouped into batches.  A micro-batch that runs again
+after a failure overwrites its own folder, so replays neither lose nor double rows.
+
+Reading the whole log would take longer as the stream ages, so every
+``snapshot_every`` batches the current table is also written as a
 snapshot ``_snapshots/<n>`` (covering batches up to ``n``).  Readers start
 from the newest complete snapshot and read only the batches after it;
 partition pruning skips the older batch folders.  :func:`compact` writes the
@@ -28,10 +28,6 @@ from parcelmart.sources.tables import child_names
 BATCH_COLUMN = "batch_id"
 
 
-def _keys(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
-
-
 def _has_data(spark: SparkSession, path: str) -> bool:
     return any(n.startswith(BATCH_COLUMN + "=") for n in child_names(spark, path))
 
@@ -82,59 +78,35 @@ def read_log(spark: SparkSession, path: str, schema: str | None = None, before:
     return snap.unionByName(log.filter(F.col(BATCH_COLUMN) > F.lit(snap_id)))
 
 
-def current_view(log: DataFrame, key: str | Sequence[str], before: int | None = None) -> DataFrame:
-    """Per key, the rows written by the newest batch (below ``before`` when given).
-
-    The newest batch per key is a plain aggregate joined back on the key and
-    batch id, so a hot key is spread by adaptive skew handling.
-    """
-    ks = _keys(key)
-    rows = log if before is None else log.filter(F.col(BATCH_COLUMN) < F.lit(before))
-    newest = rows.groupBy(*ks).agg(F.max(BATCH_COLUMN).alias("_newest"))
-    cond = [rows[k].eqNullSafe(newest[k]) for k in ks] + [rows[BATCH_COLUMN] == newest["_newest"]]
-    return rows.join(newest, cond, "left_semi")
-
-
 def upsert_batch(
     spark: SparkSession,
     batch: DataFrame,
     batch_id: int,
     path: str,
-    key: str | Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
     columns: Sequence[str],
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
-    """Write the new rows of the keys in ``batch`` as change-log batch ``batch_id``.
+    """Write ``batch``, merged within itself, as change-log batch ``batch_id``.
 
-    ``merge`` receives the keys' current rows (from older batches) together with
-    the batch's rows and returns each key's complete new row set; it runs once
-    per micro-batch.  After every ``snapshot_every``-th batch the current view
-    is written as a snapshot (0 turns snapshots off).
+    Older batches are not read, so the cost follows the batch.  After every
+    ``snapshot_every``-th batch the merged table is written as a snapshot (0
+    turns snapshots off).
     """
-    ks = _keys(key)
-    incoming = batch.select(*columns)
-    log = read_log(spark, path, before=batch_id)
-    if log is not None:
-        # A key's current rows depend only on its own rows, so the log is cut
-        # to the touched keys first: the newest-batch aggregate then shuffles
-        # rows of this batch's keys, not of the whole table.
-        touched = log.join(incoming.select(*ks).distinct(), ks, "left_semi")
-        old = current_view(touched, ks, before=batch_id).select(*columns)
-        incoming = old.unionByName(incoming)
-    merged = merge(incoming).select(*columns)
-    merged.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+    merge(batch.select(*columns)).select(*columns).write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
     if snapshot_every and (batch_id + 1) % snapshot_every == 0:
         # Built from older snapshots only: a replayed batch rewrites its own snapshot.
-        view = current_view(read_log(spark, path, before=batch_id), ks, before=batch_id + 1)
-        view.select(*columns).write.mode("overwrite").parquet(_snapshot_path(path, batch_id))
+        log = read_log(spark, path, before=batch_id).filter(F.col(BATCH_COLUMN) <= batch_id)
+        merge(log.select(*columns)).write.mode("overwrite").parquet(_snapshot_path(path, batch_id))
+
+
+def merged_view(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """The current table: the newest snapshot and all later batches, merged; empty before the first batch."""
+    log = read_log(spark, path, schema)
+    return spark.createDataFrame([], schema) if log is None else merge(log.drop(BATCH_COLUMN))
 
 
-def compact(spark: SparkSession, path: str, key: str | Sequence[str], out: str) -> DataFrame:
-    """Write the current view as one snapshot at ``out`` (a new location) and return it."""
-    log = read_log(spark, path)
-    if log is None:
-        raise ValueError(f"no change log at {path}")
-    view = current_view(log, key).drop(BATCH_COLUMN)
-    view.write.mode("overwrite").parquet(out)
+def compact(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], schema: str, out: str) -> DataFrame:
+    """Write the current table as plain Parquet at ``out`` (a new location) and return it."""
+    merged_view(spark, path, merge, schema).write.parquet(out)
     return spark.read.parquet(out)

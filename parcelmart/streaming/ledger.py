@@ -11,7 +11,7 @@ from parcelmart.operators.reshape import latest_per_key
 from parcelmart.plans.ledger import LEDGER_COLUMNS
 from parcelmart.session import scratch_path
 from parcelmart.sources.tables import stream_path, table_path
-from parcelmart.streaming.changelog import MAX_FILES_PER_TRIGGER, current_view, read_log, upsert_batch
+from parcelmart.streaming.changelog import MAX_FILES_PER_TRIGGER, merged_view, upsert_batch
 
 LEDGER_SCHEMA = (
     "pg_trx_id bigint, pg_trx_stt_no string, pg_trx_type string, pg_trx_amount decimal(18,2), "
@@ -38,8 +38,7 @@ def start_ledger_latest(
 ):
     """Start the stream from ledger files at ``source`` into the change log at ``target``.
 
-    Each micro-batch keeps its rows at the latest time per (waybill, type),
-    merges them with those keys' current rows and writes the keys' new row sets.
+    Each micro-batch writes its rows at the latest time per (waybill, type).
     Progress lives in ``checkpoint``; a restarted query resumes from there.
     """
     reader = spark.readStream.schema(LEDGER_SCHEMA)
@@ -50,7 +49,7 @@ def start_ledger_latest(
     ).select(*LEDGER_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, batch_id, target, KEY, _latest, LEDGER_COLUMNS)
+        upsert_batch(spark, batch, batch_id, target, _latest, LEDGER_COLUMNS)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -59,10 +58,7 @@ def start_ledger_latest(
 
 def latest_ledger_view(spark: SparkSession, target: str) -> DataFrame:
     """The maintained table: latest entries per waybill and type."""
-    log = read_log(spark, target, TARGET_SCHEMA)
-    if log is None:
-        return spark.createDataFrame([], TARGET_SCHEMA)
-    return current_view(log, KEY).select(*LEDGER_COLUMNS)
+    return merged_view(spark, target, _latest, TARGET_SCHEMA).select(*LEDGER_COLUMNS)
 
 
 def ledger_stream_latest(spark: SparkSession, root: str) -> DataFrame:

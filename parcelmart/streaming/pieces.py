@@ -13,7 +13,7 @@ from parcelmart.operators.reshape import first_row_per_key
 from parcelmart.plans.pieces import PIECE_TYPES
 from parcelmart.session import scratch_path
 from parcelmart.sources.tables import stream_path, table_path
-from parcelmart.streaming.changelog import BATCH_COLUMN, MAX_FILES_PER_TRIGGER, current_view, read_log, upsert_batch
+from parcelmart.streaming.changelog import BATCH_COLUMN, MAX_FILES_PER_TRIGGER, merged_view, upsert_batch
 
 RAW_SCHEMA = ", ".join(f"{c} string" for c in PIECE_TYPES)
 _SQL_TYPES = {"bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
@@ -59,7 +59,7 @@ def start_piece_history_load(
         good = step.filter(F.col(FAILED_COLUMN).isNull()).select(
             *[(F.col(f"_typed_{c}") if k != "string" else F.col(c)).alias(c) for c, k in PIECE_TYPES.items()]
         ).filter(F.col("history_id").isNotNull())
-        upsert_batch(spark, good, batch_id, target, "history_id", _newest_load, TYPED_COLUMNS)
+        upsert_batch(spark, good, batch_id, target, _newest_load, TYPED_COLUMNS)
 
     writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -67,10 +67,7 @@ def start_piece_history_load(
 
 
 def piece_history_view(spark: SparkSession, target: str) -> DataFrame:
-    log = read_log(spark, target, TYPED_SCHEMA)
-    if log is None:
-        return spark.createDataFrame([], TYPED_SCHEMA)
-    return current_view(log, "history_id").select(*TYPED_COLUMNS)
+    return merged_view(spark, target, _newest_load, TYPED_SCHEMA).select(*TYPED_COLUMNS)
 
 
 def piece_history_stream_load(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +82,14 @@ def piece_history_stream_load(spark: SparkSession, root: str) -> DataFrame:
     return piece_history_view(spark, target)
 
 
+HUB_SCHEMA = "history_location string, hour timestamp_ntz, scans bigint"
+
+
+def _greatest_count(rows: DataFrame) -> DataFrame:
+    """The newest count per hub and hour; counts only ever grow."""
+    return rows.groupBy("history_location", "hour").agg(F.max("scans").alias("scans"))
+
+
 def start_hub_hourly_scans(
     spark: SparkSession,
     source: str,
@@ -118,7 +123,7 @@ def start_hub_hourly_scans(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH_COLUMN}={batch_id}"))
+        upsert_batch(spark, batch, batch_id, target, _greatest_count, ("history_location", "hour", "scans"))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -139,11 +144,7 @@ def start_hub_hourly_scans(
 
 
 def hub_hourly_view(spark: SparkSession, target: str) -> DataFrame:
-    schema = "history_location string, hour timestamp_ntz, scans bigint"
-    log = read_log(spark, target, schema)
-    if log is None:
-        return spark.createDataFrame([], schema)
-    return current_view(log, ["history_location", "hour"]).select("history_location", "hour", "scans")
+    return merged_view(spark, target, _greatest_count, HUB_SCHEMA).select("history_location", "hour", "scans")
 
 
 def hub_hourly_scans_stream(spark: SparkSession, root: str) -> DataFrame:

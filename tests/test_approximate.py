@@ -134,7 +134,7 @@ def test_distinct_per_group_counts_groups_of_any_size(spark):
 def test_centre_ranker_matches_brute_force(spark):
     from pyspark.sql import functions as F
 
-    from parcelmart.plans.retrieval import OTHER_LENGTH, centre_ranker
+    from parcelmart.plans.retrieval import centre_ranker
 
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 4))
@@ -146,5 +146,7 @@ def test_centre_ranker_matches_brute_force(spark):
     for i, v in enumerate(vecs[:40]):
         order = np.argsort(-(centres @ np.asarray(v)), kind="stable").tolist()
         assert got[i] == (order[:3], order)
-    assert got[40] == ([OTHER_LENGTH], [OTHER_LENGTH]) and got[41] == ([OTHER_LENGTH], [OTHER_LENGTH])
+    assert got[40] == ([-3], [-3]) and got[41] == ([-1], [-1])
+    wide = centre_ranker(spark, centres, 1, np.ones(6, "int64"), 5)
+    assert all(len(r[0]) == 5 for r in df.filter("id < 40").select(wide("v")).collect())
     assert df.select(F.get(centre_ranker(spark, centres, 1)("v"), 0).alias("c")).filter("c >= 0").count() == 40

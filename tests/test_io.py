@@ -64,6 +64,15 @@ def test_number_keys_matches_sorted_position(spark):
     assert got == {k: i for i, k in enumerate(sorted({"a", "b", "c", "d", "e", "f", "g"}))}
 
 
+def test_number_keys_is_dense_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        n = number_keys(spark.range(100_000), "id", partitions=7).selectExpr("count(distinct key_ordinal)", "min(key_ordinal)", "max(key_ordinal)").first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(n) == (100_000, 0, 99_999)
+
+
 def test_key_batches_hold_two_keys_and_keep_the_last_partial_batch(spark, tmp_path):
     df = spark.createDataFrame([(k, i) for i, k in enumerate(["k1", "k1", "k2", "k3", "k4", "k5"])], "key string, v int")
     b = key_batches(df, "key", 2)

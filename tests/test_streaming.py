@@ -109,7 +109,7 @@ def test_change_log_snapshots_match_the_full_log(spark, tmp_path):
     from pyspark.sql import functions as F
 
     from parcelmart.operators.reshape import latest_per_key
-    from parcelmart.streaming.changelog import current_view, newest_snapshot, read_log, upsert_batch
+    from parcelmart.streaming.changelog import merged_view, newest_snapshot, read_log, upsert_batch
 
     schema = "k string, v bigint, at bigint"
     batches = [
@@ -125,12 +125,11 @@ def test_change_log_snapshots_match_the_full_log(spark, tmp_path):
 
     def load(path, every, replay=None):
         for i, rows in enumerate(batches):
-            upsert_batch(spark, spark.createDataFrame(rows, schema), i, path, "k", merge, ["k", "v", "at"], every)
+            upsert_batch(spark, spark.createDataFrame(rows, schema), i, path, merge, ["k", "v", "at"], every)
         if replay is not None:
             # A micro-batch that runs again after a failure rewrites its own folder.
-            upsert_batch(spark, spark.createDataFrame(batches[replay], schema), replay, path, "k", merge, ["k", "v", "at"], every)
-        log = read_log(spark, path, schema)
-        return sorted(map(tuple, current_view(log, "k").select("k", "v", "at").collect()), key=repr)
+            upsert_batch(spark, spark.createDataFrame(batches[replay], schema), replay, path, merge, ["k", "v", "at"], every)
+        return sorted(map(tuple, merged_view(spark, path, merge, schema).collect()), key=repr)
 
     plain = load(str(tmp_path / "plain"), 0)
     snapped = str(tmp_path / "snapped")
@@ -162,16 +161,11 @@ def test_hub_hourly_state_lives_in_rocksdb(spark, tmp_path):
     assert hub_hourly_view(spark, target).first()["scans"] == 1
 
 
-def test_upsert_reads_only_touched_keys_rows_into_the_shuffle(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from parcelmart.streaming.changelog import current_view, read_log
+def test_upsert_does_not_read_older_batches(spark, tmp_path):
+    from parcelmart.streaming.changelog import upsert_batch
 
-    path = str(tmp_path / "log")
-    spark.range(5000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("v")).write.parquet(path + "/batch_id=0")
-    keys = spark.range(3).select(F.col("id").cast("string").alias("k"))
-    touched = read_log(spark, path).join(keys, ["k"], "left_semi")
-    old = current_view(touched, ["k"], before=1)
-    assert sorted(r["v"] for r in old.collect()) == [0, 1, 2]
-    plan = old._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    path = tmp_path / "log"
+    (path / "batch_id=0").mkdir(parents=True)
+    (path / "batch_id=0" / "part-0.parquet").write_text("not a Parquet file, made up for this test")
+    upsert_batch(spark, spark.range(3), 1, str(path), lambda rows: rows.distinct(), ["id"])
+    assert spark.read.parquet(str(path / "batch_id=1")).count() == 3
