@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,11 +91,6 @@ def strip_marker(col: Column | str, markers: tuple[str, ...] = AREA_MARKERS) ->
     return out.otherwise(c)
 
 
-def comma_part(col: Column | str, n: int) -> Column:
-    """``n``-th comma-separated part (1-based), untrimmed; ``''`` when missing."""
-    return F.coalesce(F.split_part(_c(col), F.lit(","), F.lit(n)), F.lit(""))
-
-
 def third_char_digit(col: Column | str) -> Column:
     """The third character read as a digit; 0 when missing, empty or not a digit."""
     ch = F.substring(_c(col), 3, 1)
@@ -106,8 +100,3 @@ def third_char_digit(col: Column | str) -> Column:
 def like_any_case(col: Column | str, needle: str) -> Column:
     """``col`` contains ``needle`` ignoring case; NULL for NULL text."""
     return F.lower(_c(col)).contains(needle.lower())
-
-
-def safe_name(name: str) -> str:
-    """A column-name-safe version of arbitrary text."""
-    return re.sub(r"[^0-9a-zA-Z_]", "_", name)

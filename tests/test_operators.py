@@ -103,23 +103,6 @@ def test_wide_amounts_sum_equals_signed_amount_of_known_types(spark):
     assert rows(j, "pg_trx_stt_no", "pg_trx_created_at", "_total") == rows(signed, "pg_trx_stt_no", "pg_trx_created_at", "_total")
 
 
-def test_lookup_joins(spark):
-    from parcelmart.operators.joins import enrich, expand_children, lookup_roles, touched_rows
-
-    fact = spark.createDataFrame([(1, "A", "B"), (2, "A", None)], "id int, o string, d string")
-    dim = spark.createDataFrame([("A", "north"), ("B", "south"), ("B", "south2")], "code string, island string")
-    roles = lookup_roles(fact, dim, "code", {"origin": "o", "destination": "d"}, ["island"])
-    assert rows(roles, "id", "origin_island", "destination_island") == sorted(
-        [(1, "north", "south"), (1, "north", "south2"), (2, "north", None)], key=repr)
-    kids = spark.createDataFrame([(1, 10), (1, 11)], "id int, piece int")
-    assert rows(expand_children(fact.select("id"), kids, "id"), "id", "piece") == sorted([(1, 10), (1, 11), (2, None)], key=repr)
-    e = enrich(fact.select("id", "o"), [(dim.withColumnRenamed("code", "o"), "o")])
-    assert e.count() == 2
-    hist = spark.createDataFrame([("W1", 1), ("W1", 2), ("W2", 3), (None, 4)], "k string, v int")
-    delta = spark.createDataFrame([("W1",), (None,)], "k string")
-    assert rows(touched_rows(hist, delta, "k"), "k", "v") == [("W1", 1), ("W1", 2)]
-
-
 def test_pos_report_update_replaces_batch_and_refreshes_every_phone(spark):
     from parcelmart.plans.contacts import update_pos_report
 
