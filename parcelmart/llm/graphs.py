@@ -9,7 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import stored
+from parcelmart.llm.common import broadcast_if_small, stored
+
+#: Ids up to which their labels are sent to all executors instead of shuffling the edges.
+SMALL_SIDE = 1_000_000
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -19,14 +22,17 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     the label of that label, so long chains shrink quickly.  Minima are
     aggregated before the shuffle; an id with very many neighbours is no burden.
     """
-    both = stored(spark, edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(spark, edges.select(ends.alias("e")).select("e.*").distinct(), "edges")
     labels = stored(spark, both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("id"), F.least("a", "m").alias("component")), "labels")
+    n = labels.count()
     while True:
-        near = both.join(labels.select(F.col("id").alias("b"), "component"), "b").groupBy("a").agg(F.min("component").alias("near"))
-        hooked = labels.join(near.withColumnRenamed("a", "id"), "id").select("id", F.least("component", "near").alias("next"), "component")
-        jump = labels.select(F.col("id").alias("next"), F.col("component").alias("further"))
-        moved = hooked.join(jump, "next").select("id", F.least("next", "further").alias("component"), (F.least("next", "further") != F.col("component")).alias("moved"))
-        moved = stored(spark, moved, "labels")
+        known = broadcast_if_small(labels, n, SMALL_SIDE)
+        near = both.join(known.withColumnsRenamed({"id": "b", "component": "label"}), "b").groupBy("a").agg(F.min("label").alias("near"))
+        hooked = near.withColumnRenamed("a", "id").join(known, "id").select("id", F.least("component", "near").alias("next"), "component")
+        further = hooked.join(known.withColumnsRenamed({"id": "next", "component": "further"}), "next")
+        least = F.least("next", "further")
+        moved = stored(spark, further.select("id", least.alias("component"), (least != F.col("component")).alias("moved")), "labels")
         labels = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return labels

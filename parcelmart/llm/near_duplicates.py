@@ -111,7 +111,7 @@ def candidate_groups(spark: SparkSession, signed: DataFrame) -> DataFrame:
     keyed = signed.select("doc_id", F.explode(index_keys(F.col("slots"))).alias("key"))
     firsts = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     edges = keyed.join(firsts, "key").where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    return connected_components(spark, edges.distinct()).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
+    return connected_components(spark, edges).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:

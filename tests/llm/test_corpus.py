@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from parcelmart.llm import bpe, decontamination, language, near_duplicates, quality_pairs, quality_rules, repeats, stages, token_counts, toxicity, urls
+from parcelmart.llm import bpe, decontamination, graphs, language, near_duplicates, quality_pairs, quality_rules, repeats, stages, token_counts, toxicity, urls
 
 #: Made-up texts with the odd cases: null, empty, blank, one word, no letter, repeated, other scripts.
 ODD = [None, "", "  \n ", "word", "12 34 !!", "same same same same", "same same same same", "Größe  é中文 😀\t x'll", "a" * 3000]
@@ -134,9 +134,10 @@ def near_duplicate_classes(texts, width, percent):
     return root
 
 
-@pytest.mark.parametrize("block", [32_000_000, 3_000])
-def test_near_duplicates(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "small_side"), [(32_000_000, 1_000_000), (3_000, 0)])
+def test_near_duplicates(spark, monkeypatch, block, small_side):
     monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block)
+    monkeypatch.setattr(graphs, "SMALL_SIDE", small_side)
     texts = ODD + variants(1)
     rows = near_duplicates.near_duplicates(spark, frame(spark, texts), width=4).orderBy("doc_id").collect()
     assert [r.component_id for r in rows] == near_duplicate_classes(texts, 4, 80)
