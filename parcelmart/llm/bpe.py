@@ -30,7 +30,7 @@ from parcelmart.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers before it starts afresh.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 
 #: Characters of text that a worker splits at once.
 BATCH_CHARS = 2_000_000
@@ -193,8 +193,7 @@ class TextEncoder:
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers (null: none)."""
         if len(self._chunks) > CACHED_PIECES or len(self._pieces) > CACHED_PIECES:
-            self._chunks.clear()
-            self._pieces.clear()
+            self.forget()
         split = [(t or "").split(" ") for t in texts]
         firsts = []
         for i, parts in enumerate(split):
@@ -207,6 +206,10 @@ class TextEncoder:
         self._chunks.update((c, self._ids(" " + c)) for c in new)
         return [self._ids(first) + b"".join(map(self._chunks.__getitem__, parts)) for first, parts in zip(firsts, split, strict=True)]
 
+    def forget(self) -> None:
+        """Release what was remembered of the texts so far."""
+        self._chunks, self._pieces, self.encoder._joins = {}, {}, {}
+
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Encode texts in order, a few million characters at a time."""
         held, size = [], 0
@@ -252,6 +255,7 @@ def with_tokens(spark: SparkSession, df: DataFrame, rank_file: bytes, text: str
         own = text_encoder(ranks.value, pattern)
         for texts in batches:
             yield pd.Series([np.frombuffer(ids, "<u4").astype("int32") for ids in own.encode_all(texts)], dtype=object)
+        own.forget()
 
     return df.withColumn(into, encode(F.col(text)))
 
@@ -272,6 +276,31 @@ def with_decoded(spark: SparkSession, df: DataFrame, rank_file: bytes, ids: str
     return df.withColumn(into, decode(F.col(ids)))
 
 
+def with_checked_tokens(spark: SparkSession, df: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
+    """Add ids, the token ids of ``text``, and exact: whether they decode to the text again.
+
+    Both come from one Python worker per task.  Null texts count as empty.
+    Existing columns of these names are replaced.
+    """
+    prepare_workers(spark)
+    ranks = spark.sparkContext.broadcast(rank_file)
+
+    @F.pandas_udf("ids array<int>, exact boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        import numpy as np
+
+        from parcelmart.llm.bpe import text_encoder
+
+        own = text_encoder(ranks.value)
+        for texts in batches:
+            rows = [(np.frombuffer(ids, "<u4").astype("int32"), own.decode(ids) == (t or "").encode()) for t, ids in zip(texts, own.encode_all(texts), strict=True)]
+            yield pd.DataFrame(rows, columns=["ids", "exact"])
+        own.forget()
+
+    out = df.withColumn("_encoded", encode(F.col(text)))
+    return out.withColumns({c: F.col(f"_encoded.{c}") for c in ("ids", "exact")}).drop("_encoded")
+
+
 def token_digests(spark: SparkSession, df: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
     """Add n_tokens, ids_sha256 and decoded_sha256 of ``text`` without keeping the ids.
 
@@ -292,6 +321,7 @@ def token_digests(spark: SparkSession, df: DataFrame, rank_file: bytes, text: st
             for ids in own.encode_all(texts):
                 rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        own.forget()
 
     out = df.withColumn("_digest", digest(F.col(text)))
     return out.withColumns({c: F.col(f"_digest.{c}") for c in ("n_tokens", "ids_sha256", "decoded_sha256")}).drop("_digest")

@@ -43,7 +43,7 @@ _MIX = np.random.default_rng(11).integers(1, 2**63, (SLOTS + 64, 1), dtype="uint
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.llm.bpe import with_decoded, with_tokens
+from parcelmart.llm.bpe import with_checked_tokens
 from parcelmart.llm.common import broadcast_if_small, held_out, stored
 from parcelmart.llm.decontamination import contamination
 from parcelmart.llm.language import UNDETERMINED, train_language_model, with_language
@@ -74,6 +74,5 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Token ids of every document: doc_id, lang, source, ids, n_tokens, and exact, whether they decode to the text."""
-    own = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-    out = with_decoded(spark, with_tokens(spark, own, rank_file), rank_file)
-    return out.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.col("text").cast("binary")).alias("exact"))
+    out = with_checked_tokens(spark, docs.select("doc_id", "lang", "source", "text"), rank_file)
+    return out.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), "exact")
