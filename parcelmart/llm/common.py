@@ -11,8 +11,8 @@ from parcelmart.session import scratch_path, ship_package
 #: ASCII capitals and their small letters, for case folding that leaves other scripts alone.
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Texts that a Python worker receives at once; whole texts can be long.
-TEXTS_PER_BATCH = 1000
+#: Texts that a Python worker receives at once, and their bytes from which a batch ends; whole texts can be long.
+TEXTS_PER_BATCH, BYTES_PER_BATCH = 500, 4_000_000
 
 #: Rows with this remainder of crc32(id) modulo 4 are never learned from.
 HELD_OUT_REMAINDER = 2
@@ -22,6 +22,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import this package and receive texts in small batches."""
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def held_out(id_column: str = "doc_id") -> Column:

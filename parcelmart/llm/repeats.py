@@ -36,7 +36,7 @@ LENGTH = 400
 #: Different segments of one anchor that a task takes at once.
 SEGMENTS = 20_000
 #: Starts that a worker hashes at once.
-STRETCH = 1 << 19
+STRETCH = 1 << 17
 #: Spans up to which they are sent to all executors instead of shuffling the texts.
 SMALL_SIDE = 2_000_000
 
