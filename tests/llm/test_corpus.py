@@ -177,6 +177,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.train_toxicity_model(df.where("toxic = 0")) is None
 
 
+def test_toxicity_of_a_stem_with_changing_endings(spark):
+    # Made-up prose: most toxic texts share three insults, the others only a stem.
+    rows = []
+    for k in range(600):
+        rng, words = random.Random(k), prose(2000 + k, 60, 100_000).split()
+        for _ in range(5 if k % 4 == 0 else 0):
+            words[rng.randrange(60)] = "schurk" + prose(rng.random(), 1) if k % 16 == 0 else rng.choice(["blockhead", "nitwit", "scoundrel"])
+        rows.append((k, " ".join(words), int(k % 4 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(df.where("doc_id % 3 > 0"))
+    found = toxicity.with_toxicity(spark, df.where("doc_id % 3 = 0"), model).collect()
+    assert np.mean([r.predicted for r in found if r.doc_id % 16 == 0]) > 0.9
+    assert np.mean([r.predicted for r in found if not r.toxic]) < 0.05
+
+
 def test_quality_preferences_on_held_out_texts(spark):
     rows = [(k, prose(k, 70) if k % 3 else " | ".join(prose(k, 40).upper().split()), int(k % 3 > 0)) for k in range(200)]
     df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
