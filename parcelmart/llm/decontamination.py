@@ -39,6 +39,16 @@ def item_terms(items: DataFrame, text: str = "text", item_id: str = "item_id") -
     return words.select("item_id", F.size("words").alias("n_item"), F.posexplode("words").alias("at", "term"))
 
 
+def _own_keys(spark: SparkSession, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each different text once, as item_id (a key of its own) and text; and the given ids (also null) of each key.
+
+    Repeated rows, several texts under one id and missing ids thus stay apart.
+    """
+    given = items.select(F.col("item_id").alias("given_id"), "text").where(F.col("text").isNotNull()).distinct()
+    texts = stored(spark, given.select("text").distinct().select(F.monotonically_increasing_id().alias("item_id"), "text"), "item-texts")
+    return texts, given.join(texts, "text").select("item_id", "given_id")
+
+
 def _rarest(terms: DataFrame, counts: DataFrame, window: int) -> DataFrame:
     """The two rarest words of every window, as item_id, n_item, at, term.
 
@@ -62,8 +72,10 @@ def phrase_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, windo
 
     ``docs`` has doc_id and ``text``, ``items`` has item_id and text.  A window
     is ``window`` consecutive words of an item, or all words of a shorter one.
-    Items with equal texts match alike; null and empty texts match nothing.
+    Items with equal texts match alike; null and empty texts match nothing.  An
+    id with several texts has a row for each of them that occurs.
     """
+    items, ids = _own_keys(spark, items)
     terms = stored(spark, item_terms(items), "item-terms")
     n_terms = terms.count()
     index = postings(docs, text)
@@ -93,7 +105,7 @@ def phrase_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, windo
 
     positions = F.array_distinct(F.flatten(F.transform("shifts", lambda s: occurring(F.col("words"), F.col("item"), s))))
     matches = shifts.join(wordings, "item_id").join(owned, "doc_id").select("doc_id", "item_id", positions.alias("positions"))
-    return matches.where(F.size("positions") > 0)
+    return matches.where(F.size("positions") > 0).join(ids, "item_id").select("doc_id", F.col("given_id").alias("item_id"), "positions")
 
 
 def proximity_matches(docs: DataFrame, items: DataFrame, within: int, text: str = "text") -> DataFrame:
@@ -101,11 +113,13 @@ def proximity_matches(docs: DataFrame, items: DataFrame, within: int, text: str
 
     Returns doc_id, item_id and pos, the first word of each such stretch.
     """
+    items, ids = _own_keys(items.sparkSession, items)
     terms = item_terms(items).select("item_id", "term").distinct()
     sizes = terms.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_terms"))
     ahead = W.partitionBy("doc_id", "item_id").orderBy("pos").rangeBetween(0, within - 1)
     near = postings(docs, text).join(terms, "term").withColumn("seen", F.size(F.collect_set("term").over(ahead)))
-    return near.join(sizes, "item_id").where(F.col("seen") == F.col("n_terms")).select("doc_id", "item_id", "pos")
+    found = near.join(sizes, "item_id").where(F.col("seen") == F.col("n_terms"))
+    return found.join(ids, "item_id").select("doc_id", F.col("given_id").alias("item_id"), "pos")
 
 
 def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = WINDOW, text: str = "text") -> DataFrame:
@@ -114,7 +128,8 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, window
     Returns doc_id, n_words, n_hit (words inside any occurring window),
     n_items (items with occurring windows), items_sha256 (their ids, sorted as
     strings and comma-joined) and contaminated: at least a twentieth of the
-    words are hit.  Documents without words are never contaminated.
+    words are hit.  Documents without words are never contaminated.  Items
+    without an id count in n_hit only.
     """
     matches = phrase_matches(spark, docs.select("doc_id", text), items.select("item_id", "text"), window, text)
     hits = matches.groupBy("doc_id").agg(

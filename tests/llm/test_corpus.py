@@ -108,6 +108,17 @@ def test_contamination(spark):
     assert [(r.doc_id, r.item_id) for r in near.collect()] == [(0, 2)]
 
 
+def test_contamination_by_repeated_and_unnamed_items(spark):
+    passages = [prose(60 + k, 13, 90000) for k in range(4)]
+    short = "rare words here"
+    listed = [(1, passages[0]), (1, passages[0]), (2, passages[1]), (2, passages[2]), (None, passages[3]), (3, short), (3, short)]
+    items = spark.createDataFrame(listed, "item_id long, text string")
+    rows = decontamination.contamination(spark, frame(spark, [*passages, short]), items).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.n_items, r.contaminated) for r in rows] == [(13, 1, True)] * 3 + [(13, 0, True), (3, 1, True)]
+    near = decontamination.proximity_matches(frame(spark, [*passages, short]), items, 13).distinct().collect()
+    assert sorted((r.doc_id, r.item_id) for r in near) == [(0, 1), (1, 2), (2, 2), (3, None), (4, 3)]
+
+
 def variants(seed: int) -> list[str]:
     """Originals with edited copies, made up."""
     rng, out = random.Random(seed), []
