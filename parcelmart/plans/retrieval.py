@@ -284,13 +284,40 @@ def centre_ranker(spark: SparkSession, centers: np.ndarray, top: int, sizes: np.
     return rank_centres
 
 
+def unread_centres(spark: SparkSession, centers: np.ndarray, edges: np.ndarray):
+    """Arrow UDF: ids of unread clusters that can hold a vector at least as close as ``score``.
+
+    ``edges`` has the cosine of each cluster's farthest vector with its centre;
+    no vector of the cluster is closer than the centre's angle less that radius.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast((np.ascontiguousarray(centers, dtype=np.float64), np.arccos(np.clip(edges, -1, 1))))
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def unread(units: pd.Series, read: pd.Series, scores: pd.Series) -> pd.Series:
+        m, radii = shared.value
+        out = []
+        for u, done, score in zip(units, read, scores):
+            if done[0] < 0:
+                out.append([])
+                continue
+            angles = np.arccos(np.clip(m @ np.asarray(u, dtype=np.float64), -1, 1)) - radii
+            able = np.flatnonzero(np.cos(np.maximum(angles, 0)) >= score - 1e-6)
+            out.append(np.setdiff1d(able, done).tolist())
+        return pd.Series(out)
+
+    return unread
+
+
 def nearest_passages(samples: DataFrame, k: int = TOP_K, clusters: int | None = None, probes: int = 16, iterations: int = 5, seed: int = 7) -> DataFrame:
-    """Approximate ``k`` nearest pool passages per query by base-model cosine (inverted file).
+    """The ``k`` nearest pool passages per query by base-model cosine (inverted file).
 
     The whole pool is clustered with k-means on unit vectors into ``clusters``
     groups (default: the square root of the pool's size).  Each query scans the
     ``probes`` clusters whose centres are closest, and more where these hold
     fewer than ``k`` passages, so it gets ``k`` rows whenever the pool has them.
+    Then it scans every other cluster whose radius allows a closer passage, so
+    none is missed.
     Vectors are compared with vectors of their own length only.
     """
     from pyspark.ml.clustering import KMeans
@@ -306,16 +333,29 @@ def nearest_passages(samples: DataFrame, k: int = TOP_K, clusters: int | None =
     km = KMeans(k=c, seed=seed, maxIter=iterations, initMode="random", featuresCol="features", distanceMeasure="cosine")
     model = km.fit(pool.filter(F.size("unit") == lengths["dim"]).select(array_to_vector("unit").alias("features")))
     centers = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
+    centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
     assigned = pool.withColumn("cluster", F.get(centre_ranker(spark, centers, 1)(F.col("unit")), 0)).checkpoint(eager=True)
-    sizes = np.zeros(len(centers), "int64")
-    for r in assigned.filter("cluster >= 0").groupBy("cluster").count().collect():
-        sizes[r["cluster"]] = r["count"]
-    probed = centre_ranker(spark, centers, probes, sizes, k)
+    sizes, edges = np.zeros(len(centers), "int64"), np.ones(len(centers))
+    listed = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(centers)], "cluster int, centre array<double>")
+    inside = assigned.join(F.broadcast(listed), "cluster").groupBy("cluster")
+    for r in inside.agg(F.count(F.lit(1)).alias("n"), F.min(dot(F.col("unit"), F.col("centre"))).alias("edge")).collect():
+        sizes[r["cluster"]], edges[r["cluster"]] = r["n"], r["edge"]
+
+    def best(scored: DataFrame) -> DataFrame:
+        ranked = rank_rows(scored, ["query_id"], [F.col("score").desc(), F.col("passage_id").asc()])
+        return ranked.filter(F.col("rank") <= F.lit(k)).select("query_id", F.col("rank").cast("int").alias("rank"), "passage_id", "score")
+
+    def scan(queries: DataFrame, clusters: str) -> DataFrame:
+        probed = queries.select("query_id", "qunit", F.explode(clusters).alias("cluster")).checkpoint(eager=True)
+        return probed.join(assigned, "cluster").select("query_id", "passage_id", dot(F.col("qunit"), F.col("unit")).alias("score"))
+
     queries = samples.select("query_id", _unit(F.col("query_vec_a")).alias("qunit")).filter(F.col("qunit").isNotNull())
-    queries = queries.select("query_id", "qunit", F.explode(probed(F.col("qunit"))).alias("cluster")).checkpoint(eager=True)
-    scored = queries.join(assigned, "cluster").select("query_id", "passage_id", dot(F.col("qunit"), F.col("unit")).alias("score"))
-    ranked = rank_rows(scored, ["query_id"], [F.col("score").desc(), F.col("passage_id").asc()])
-    return ranked.filter(F.col("rank") <= F.lit(k)).select("query_id", F.col("rank").cast("int").alias("rank"), "passage_id", "score")
+    queries = queries.withColumn("read", centre_ranker(spark, centers, probes, sizes, k)(F.col("qunit"))).checkpoint(eager=True)
+    first = best(scan(queries, "read")).checkpoint(eager=True)
+    worst = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("worst"))
+    left = queries.join(worst, "query_id", "left").withColumn("worst", F.coalesce("worst", F.lit(-1.0)))
+    left = left.withColumn("unread", unread_centres(spark, centers, edges)(F.col("qunit"), F.col("read"), F.col("worst")))
+    return best(first.drop("rank").unionByName(scan(left, "unread")))
 
 
 def nearest_passages_approx(spark: SparkSession, root: str) -> DataFrame:

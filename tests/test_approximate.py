@@ -150,3 +150,16 @@ def test_centre_ranker_matches_brute_force(spark):
     wide = centre_ranker(spark, centres, 1, np.ones(6, "int64"), 5)
     assert all(len(r[0]) == 5 for r in df.filter("id < 40").select(wide("v")).collect())
     assert df.select(F.get(centre_ranker(spark, centres, 1)("v"), 0).alias("c")).filter("c >= 0").count() == 40
+
+
+def test_nearest_passages_miss_none_beyond_the_first_clusters(spark):
+    from parcelmart.plans.retrieval import nearest_passages
+
+    # Made-up vectors without clusters of their own, so neighbours lie in many of them.
+    rng = np.random.default_rng(4)
+    pool, queries = rng.normal(size=(2000, 8)), rng.normal(size=(20, 8))
+    rows = [(q, queries[q].tolist(), [(int(p), pool[p].tolist()) for p in range(q * 100, q * 100 + 100)]) for q in range(20)]
+    samples = spark.createDataFrame(rows, "query_id long, query_vec_a array<double>, contexts array<struct<passage_id: long, vec_a: array<double>>>")
+    found = {(r.query_id, r.rank): r.passage_id for r in nearest_passages(samples, k=5, probes=2).collect()}
+    exact = np.argsort(-(queries @ (pool / np.linalg.norm(pool, axis=1, keepdims=True)).T), axis=1)[:, :5]
+    assert found == {(q, i + 1): int(exact[q, i]) for q in range(20) for i in range(5)}
