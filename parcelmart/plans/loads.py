@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelmart.operators.merge import replace_by_key
 from parcelmart.plans import contacts, ledger, logistics, pieces, reports, tracking
 from parcelmart.sources import files
+from parcelmart.sources.keyed import KeyedTable
 from parcelmart.sources.tables import Tables
 
 
@@ -62,6 +63,19 @@ def load_payment_latest(spark: SparkSession, root: str, target: DataFrame | None
     return table
 
 
+def refresh_payment_latest(batch: DataFrame, history: KeyedTable, latest: KeyedTable) -> tuple[KeyedTable, KeyedTable]:
+    """Add new ledger entries to the history and recompute the latest entries of their waybills.
+
+    Both tables are keyed by ``pg_trx_stt_no``.  The history is read only where
+    it can hold one of the batch's waybills, and the table of latest entries is
+    written only there.  Returns both tables.
+    """
+    touched = batch.select("pg_trx_stt_no").dropna().distinct()
+    history = history.append(batch)
+    entries = ledger.latest_entries(history.rows_of(touched))
+    return history, latest.replace(entries, delete_keys=touched)
+
+
 def load_payment_wide(spark: SparkSession, root: str, target: DataFrame | None, table_path: str) -> DataFrame:
     return replaced(target, ledger.payment_wide(spark, root), "pg_trx_stt_no", table_path)
 
@@ -89,6 +103,11 @@ def export_booking_report(spark: SparkSession, root: str, export_paths: Sequence
     files.write_fanout(reports.booking_report_ingest(spark, root).repartition(1), export_paths, ";")
 
 
+def export_merged_booking_report(spark: SparkSession, root: str, export_path: str) -> None:
+    """Write the newest day's booking report, put together from its parts."""
+    files.write_delimited(reports.merge_booking_report_parts(spark, root), export_path, ";")
+
+
 def export_delivery_report(spark: SparkSession, root: str, export_root: str) -> str | None:
     """Write the newest delivery report under its date folder; returns that folder."""
     path = files.newest_report_path(Tables(spark, root).report_line, reports.DELIVERY_REPORT_PREFIX)

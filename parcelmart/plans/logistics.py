@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from parcelmart.functions import dates as D
 from parcelmart.functions import logistics as L
 from parcelmart.functions.text import like_any_case, route_key, strip_marker, third_char_digit
+from parcelmart.plans.journeys import cargo_summary
 from parcelmart.sources.tables import Tables
 
 #: Fixed clock of the reports (UTC).
@@ -629,17 +630,17 @@ def zone_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 #: Days of bookings the SLA mart recomputes on each run (today and the 30 before).
 SLA_MART_DAYS = 30
+#: Columns of the linehaul summary whose names say nothing beside a booking's own.
+CARGO_RENAMED = ("legs", "modes", "route")
 
 
-def sla_mart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = SLA_MART_DAYS) -> DataFrame:
-    """Thirty-day delivery SLA mart: lookups, zone, all milestones, legs, verdicts, route type.
+def mart_bookings(t: Tables, as_of: str = DEFAULT_AS_OF, days: int = SLA_MART_DAYS) -> DataFrame:
+    """Bookings of the SLA mart with everything that small lookups say about them, without a shuffle of the waybills.
 
-    Bookings of local today and the ``days`` days before are recomputed; the
-    result replaces the mart's rows by ``stt_no``.  Lookup rows that repeat do
-    not repeat a booking: a waybill has one row for each different promise.
-    Corporate one-day agreements decide the product that promises are made for.
+    A waybill has one row for each different promise: lookup rows that repeat
+    do not repeat a booking.  Corporate one-day agreements decide the product
+    that promises are made for.
     """
-    t = Tables(spark, root)
     today = D.local_today(as_of)
     first = today.fromordinal(today.toordinal() - days)
     w = without_test_bookings(t.waybill).filter(D.local_between("stt_booked_at", first, today))
@@ -650,11 +651,21 @@ def sla_mart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: i
     )
     rows = with_promised_days(with_agreed_product(w, t.corporate_sla), t.district, t.lane_estimate)
     product = F.when(F.col("product") == "Jagopack", "JAGOPACK").otherwise(F.coalesce("product", F.lit("undefined")))
-    rows = with_sla_outcome(rows.withColumn("product", product).distinct(), as_of)
+    rows = with_sla_outcome(rows.withColumn("product", product), as_of)
     rows = with_zone(rows, t.zone_map).withColumnRenamed("zone", "update_zona_oktober")
-    rows = with_route_type(rows, t.district)
-    ms = with_leg_durations(t.milestone.distinct())
-    rows = rows.join(ms.withColumnRenamed("stt_no", "_ms_no"), F.col("stt_no") == F.col("_ms_no"), "left").drop("_ms_no")
+    return with_route_type(rows, t.district)
+
+
+def with_journeys(bookings: DataFrame, waybill: DataFrame, milestone: DataFrame, cargo_leg: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Complete :func:`mart_bookings`: milestones, legs, the linehaul summary of the waybill number, and labels.
+
+    A number without milestones or cargo keeps its rows; neither adds one but
+    for milestones that were exported with different times.
+    """
+    join = lambda rows, more: rows.join(more.withColumnRenamed("stt_no", "_no"), F.col("stt_no") == F.col("_no"), "left").drop("_no")
+    rows = join(bookings.distinct(), with_leg_durations(milestone.distinct()))
+    cargo = cargo_summary(waybill, cargo_leg)
+    rows = join(rows, cargo.select("stt_no", *[F.col(c).alias(f"cargo_{c}" if c in CARGO_RENAMED else c) for c in cargo.columns if c != "stt_no"]))
     return (
         rows.withColumn("month_booked", D.month_label("stt_booked_at"))
         .withColumn("month_pod", D.month_label("stt_pod_date"))
@@ -662,3 +673,13 @@ def sla_mart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: i
         .withColumn("grouping_source", L.channel_group(F.col("source")))
         .withColumn("da_batchdate", D.date_lit(D.utc_today(as_of)))
     )
+
+
+def sla_mart(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days: int = SLA_MART_DAYS) -> DataFrame:
+    """Thirty-day delivery SLA mart: lookups, zone, all milestones, legs, cargo, verdicts, route type.
+
+    Bookings of local today and the ``days`` days before are computed; the
+    result replaces the mart's rows by ``stt_no``.
+    """
+    t = Tables(spark, root)
+    return with_journeys(mart_bookings(t, as_of, days), t.waybill, t.milestone, t.cargo_leg, as_of)

@@ -265,3 +265,23 @@ def materialize(df: DataFrame, path: str, distribute_by: str | Sequence[str] | N
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").parquet(path)
+
+
+def store_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` at ``path`` as the new catalog table ``table``, bucketed and sorted by ``key``.
+
+    Tables with as many buckets on the same key join, and group by it, without a
+    shuffle.  Each bucket is one file, so a key that holds a large share of all
+    rows makes a large one; :func:`materialize` splits such keys instead.
+    """
+    ordered = df.repartition(buckets, key)
+    ordered.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def open_bucketed(spark: SparkSession, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Register what :func:`store_bucketed` wrote at ``path`` in a session whose catalog does not know it."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'")
+    return spark.table(table)

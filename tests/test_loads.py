@@ -46,11 +46,13 @@ def test_exports_hold_every_row(spark, root, tmp_path):
     loads.export_branch_master(spark, root, p("branches"))
     loads.export_booking_report(spark, root, [p("a"), p("b")])
     loads.export_tracking_backfill(spark, root, p("tracking"))
+    loads.export_merged_booking_report(spark, root, p("merged"))
     folder = loads.export_delivery_report(spark, root, p("delivery"))
     assert count(spark, p("tickets")) == loads.logistics.stuck_ticket_queue(spark, root).count()
     assert count(spark, p("pivot")) == loads.ledger.payment_pivot(spark, root).count()
     assert count(spark, p("branches"), ",") == loads.reports.branch_master_ingest(spark, root).count()
     assert count(spark, p("a")) == count(spark, p("b")) == loads.reports.booking_report_ingest(spark, root).count()
+    assert count(spark, p("merged")) == loads.reports.merge_booking_report_parts(spark, root).count() > 0
     assert count(spark, p("tracking")) == loads.tracking.tracking_backfill(spark, root).count()
     assert count(spark, folder) == loads.reports.delivery_report_ingest(spark, root).count()
 
