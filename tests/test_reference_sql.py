@@ -19,6 +19,7 @@ MODULES = [
     "parcelmart.plans.reports",
     "parcelmart.plans.tracking",
     "parcelmart.plans.retrieval",
+    "parcelmart.plans.passage_search",
     "parcelmart.streaming.ledger",
     "parcelmart.streaming.pieces",
 ]
