@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from parcelmart.session import scratch_path, ship_package
@@ -25,6 +29,15 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a Python worker calls it at the end of a task, as it lives on idle."""
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError):  # only glibc keeps freed memory in this way
+        pass
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """Whether a row belongs to the held-out quarter, decided by its id alone."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 4 == HELD_OUT_REMAINDER
@@ -55,6 +68,18 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """``label`` and text of up to ``per_class`` documents of each class, in the order of a hash of their text.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and ``label`` (null: no class).
+    Only ids and hashes are ranked; the few chosen ids are sent to the texts.
+    """
+    hashes = docs.select("doc_id", F.xxhash64("text").alias("_hash")).join(labels.select("doc_id", label).dropna(), "doc_id")
+    place = F.row_number().over(W.partitionBy(label).orderBy("_hash", "doc_id"))
+    chosen = hashes.withColumn("_place", place).where(F.col("_place") <= per_class).select("doc_id", label)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(label, "text")
+
+
 def broadcast_if_small(df: DataFrame, rows: int, most_rows: int) -> DataFrame:
     """Hint a broadcast only for a side counted at no more than ``most_rows`` rows."""
     return F.broadcast(df) if rows <= most_rows else df

@@ -16,6 +16,7 @@ labelled texts.
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -24,13 +25,12 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import fit_logistic, held_out, prepare_workers
+from parcelmart.llm.common import fit_logistic, held_out, labelled_sample, prepare_workers
 from parcelmart.sources.tables import read_table
 
-#: Labelled texts to learn from: at most so many of each class, none longer than so many characters.
+#: Labelled texts to learn from: at most so many of each class; of a longer text, a stretch of so many characters.
 TEXTS_PER_CLASS, LONGEST = 1000, 20_000
 #: Bytes of a string, and from which log-likelihood ratio (against equal shares in both classes) and ratio of shares it is telling.
 STRING, EVIDENCE, RATIO = 6, 12.0, 3.0
@@ -154,21 +154,25 @@ def fit_compression_model(toxic: list[str], ordinary: list[str], shares: dict[in
     return model
 
 
-def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "toxic") -> CompressionModel | None:
-    """Train on rows with label 0 or 1; None unless both occur.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame | None = None, label: str = "toxic") -> CompressionModel | None:
+    """Train on the documents that ``labels`` (default: ``docs`` itself) marks 0 or 1; None unless both occur.
 
-    Takes up to TEXTS_PER_CLASS texts of each class in the order of a hash of
-    their content.  Scores are calibrated to the classes' shares among all
-    labelled rows.
+    ``docs`` has doc_id and text, ``labels`` doc_id and ``label``.  Takes up to
+    TEXTS_PER_CLASS texts of each class in the order of a hash of their content,
+    and of a very long one a stretch whose place a hash decides.  Scores are
+    calibrated to the classes' shares among all labelled rows.
     """
-    known = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).alias("y"), F.coalesce(F.col(text), F.lit("")).alias("t"))
+    known = (docs if labels is None else labels).where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("y"))
     shares = {r.y: r["count"] for r in known.groupBy("y").count().collect()}
     if len(shares) < 2:
         return None
-    place = F.row_number().over(W.partitionBy("y").orderBy(F.xxhash64("t"), "t"))
-    chosen = known.where(F.char_length("t") <= LONGEST).withColumn("k", place).where(F.col("k") <= TEXTS_PER_CLASS)
-    rows = sorted((r.y, r.k, r.t) for r in chosen.collect())
-    toxic, ordinary = ([t for y, _, t in rows if y == label_] for label_ in (1, 0))
+    text = F.coalesce("text", F.lit(""))
+    spare = F.greatest(F.char_length(text) - LONGEST, F.lit(0))
+    stretch = text.substr((F.pmod(F.xxhash64(text), spare + 1) + 1).cast("int"), F.lit(LONGEST))
+    rows = sorted((r.y, r.t) for r in labelled_sample(docs, known, "y", TEXTS_PER_CLASS).select("y", stretch.alias("t")).collect())
+    # Mixed again, as each half of the ordinary texts has a purpose of its own.
+    random.Random(7).shuffle(rows)
+    toxic, ordinary = ([t for y, t in rows if y == label_] for label_ in (1, 0))
     return fit_compression_model(toxic, ordinary, shares)
 
 
@@ -196,5 +200,5 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that are not held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").select("doc_id", "toxic").where(~held_out())
-    model = train_toxicity_model(docs.join(labels, "doc_id"))
+    model = train_toxicity_model(docs, labels)
     return with_toxicity(spark, docs.withColumn("held_out", held_out()), model).select("doc_id", "held_out", "score", "predicted")
