@@ -14,12 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import LOWER, UPPER, fit_logistic, held_out
+from parcelmart.llm.common import LOWER, UPPER, fit_logistic, held_out, labelled_sample
 from parcelmart.llm.quality_rules import SYMBOLS, words_of
 from parcelmart.sources.tables import read_table
 
-#: Labelled texts to learn from, and preference pairs drawn among them.
-TEXTS, PAIRS = 10_000, 50_000
+#: Labelled texts of each class to learn from, and preference pairs drawn among them.
+TEXTS_PER_CLASS, PAIRS = 5_000, 50_000
 #: Texts at the chosen quantile get this score; from there on they are predicted good.
 THRESHOLD = 0.7
 
@@ -49,21 +49,28 @@ class PreferenceModel:
     weights: dict[str, float]
     cut: float
 
+    def strength(self, x: dict[str, Column]) -> Column:
+        """How far a text lies above the cut, in the model's own measure."""
+        return sum((F.lit(w) * x[name] for name, w in self.weights.items()), F.lit(-self.cut))
+
     def score(self, x: dict[str, Column]) -> Column:
         """0 to 1, THRESHOLD at the cut."""
-        raw = sum((F.lit(w) * x[name] for name, w in self.weights.items()), F.lit(-self.cut))
-        return 1 / (1 + F.exp(-(raw + F.lit(float(np.log(THRESHOLD / (1 - THRESHOLD)))))))
+        return 1 / (1 + F.exp(-(self.strength(x) + F.lit(float(np.log(THRESHOLD / (1 - THRESHOLD)))))))
 
 
-def train_preferences(labelled: DataFrame, text: str = "text", label: str = "quality", seed: int = 7) -> PreferenceModel | None:
+def train_preferences(docs: DataFrame, labels: DataFrame | None = None, label: str = "quality", seed: int = 7) -> PreferenceModel | None:
     """Learn from pairs of one good (1) and one poor (0) text; None unless both occur.
 
-    Uses up to TEXTS labelled texts in the order of a hash of their content.
-    The cut is the quantile of their scores that leaves as large a share
-    below it as are labelled poor.
+    ``docs`` has doc_id and text, ``labels`` (default: ``docs`` itself) doc_id
+    and ``label``.  The weights come from up to TEXTS_PER_CLASS texts of each
+    class in the order of a hash of their content.  The cut is the quantile of
+    all labelled texts' scores that leaves as large a share below it as are
+    labelled poor.
     """
-    x = features(F.col(text))
-    rows = labelled.where(F.col(label).isin(0, 1)).orderBy(F.xxhash64(text), text).limit(TEXTS).select(F.col(label).alias("y"), *[c.alias(n) for n, c in x.items()]).toPandas()
+    known = (docs if labels is None else labels).where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("y"))
+    x = features(F.col("text"))
+    rows = labelled_sample(docs, known, "y", TEXTS_PER_CLASS).select("y", *[c.alias(n) for n, c in x.items()]).toPandas()
+    rows = rows.sort_values(list(rows.columns))  # the draws below must not depend on the order of partitions
     y, values = rows.pop("y").to_numpy(), rows.to_numpy("float64")
     good, poor = np.flatnonzero(y == 1), np.flatnonzero(y == 0)
     if not len(good) or not len(poor):
@@ -73,8 +80,11 @@ def train_preferences(labelled: DataFrame, text: str = "text", label: str = "qua
     difference = (values[rng.choice(good, PAIRS)] - values[rng.choice(poor, PAIRS)]) / scale
     sign = rng.choice([1.0, -1.0], PAIRS)
     weights = fit_logistic(difference * sign[:, None], (sign > 0).astype("float64"), penalty=10.0) / scale
-    cut = float(np.quantile(values @ weights, len(poor) / len(y)))
-    return PreferenceModel(dict(zip(x, map(float, weights), strict=True)), cut)
+    model = PreferenceModel(dict(zip(x, map(float, weights), strict=True)), 0.0)
+    judged = docs.select("doc_id", model.strength(x).alias("s")).join(known, "doc_id")
+    share = judged.agg(F.avg((F.col("y") == 0).cast("double"))).first()[0]
+    model.cut = float(judged.agg(F.percentile_approx("s", share, 10_000)).first()[0])
+    return model
 
 
 def with_quality(df: DataFrame, model: PreferenceModel | None, text: str = "text") -> DataFrame:
@@ -87,5 +97,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from the labels that are not held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").select("doc_id", "quality").where(~held_out())
-    model = train_preferences(docs.join(labels, "doc_id"))
+    model = train_preferences(docs, labels)
     return with_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
