@@ -16,24 +16,29 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import prepare_workers
+from parcelmart.llm.common import prepare_workers, release_memory
 from parcelmart.sources.tables import read_table
 
 #: Split pattern of the public byte-level vocabularies; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces that a worker remembers before it starts afresh.
-CACHED_PIECES = 200_000
+#: Entries of each kind that a worker remembers from text to text; beyond that the oldest half goes.
+CACHED_PIECES = 800_000
+#: The same where other work shares the worker's memory.
+FEW_CACHED_PIECES = 40_000
+
+#: Longer pieces are not remembered, so that a worker's memory stays bounded.
+REMEMBERED_CHARS = 64
 
 #: Characters of text that a worker splits at once.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 
 _WORD_STARTS = re.compile(r"(?= \S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
@@ -171,8 +176,8 @@ class TextEncoder:
     each such chunk are looked up; only unseen chunks meet the pattern.
     """
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        self.encoder, self.pattern = PrefixEncoder(rank_file), regex.compile(pattern)
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, cached: int = CACHED_PIECES):
+        self.encoder, self.pattern, self.cached = PrefixEncoder(rank_file), regex.compile(pattern), cached
         self._pieces: dict[str, bytes] = {}
         self._chunks: dict[str, bytes | None] = {}
 
@@ -192,8 +197,10 @@ class TextEncoder:
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers (null: none)."""
-        if len(self._chunks) > CACHED_PIECES or len(self._pieces) > CACHED_PIECES:
-            self.forget()
+        for known in (self._chunks, self._pieces, self.encoder._joins):
+            if len(known) > self.cached:
+                for key in list(islice(known, len(known) - self.cached // 2)):
+                    del known[key]
         split = [(t or "").split(" ") for t in texts]
         firsts = []
         for i, parts in enumerate(split):
@@ -202,13 +209,15 @@ class TextEncoder:
             firsts.append(parts[0])
             split[i] = parts[1:]
         new = set(chain.from_iterable(split)).difference(self._chunks)
-        self._learn(set(chain.from_iterable(map(self.pattern.findall, chain(firsts, (" " + c for c in new))))).difference(self._pieces))
+        pieces = set(chain.from_iterable(map(self.pattern.findall, chain(firsts, (" " + c for c in new))))).difference(self._pieces)
+        self._learn(pieces)
         self._chunks.update((c, self._ids(" " + c)) for c in new)
-        return [self._ids(first) + b"".join(map(self._chunks.__getitem__, parts)) for first, parts in zip(firsts, split, strict=True)]
-
-    def forget(self) -> None:
-        """Release what was remembered of the texts so far."""
-        self._chunks, self._pieces, self.encoder._joins = {}, {}, {}
+        out = [self._ids(first) + b"".join(map(self._chunks.__getitem__, parts)) for first, parts in zip(firsts, split, strict=True)]
+        for known, added in ((self._chunks, new), (self._pieces, pieces)):
+            for key in added:
+                if len(key) > REMEMBERED_CHARS:
+                    del known[key]
+        return out
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Encode texts in order, a few million characters at a time."""
@@ -255,7 +264,7 @@ def with_tokens(spark: SparkSession, df: DataFrame, rank_file: bytes, text: str
         own = text_encoder(ranks.value, pattern)
         for texts in batches:
             yield pd.Series([np.frombuffer(ids, "<u4").astype("int32") for ids in own.encode_all(texts)], dtype=object)
-        own.forget()
+        release_memory()
 
     return df.withColumn(into, encode(F.col(text)))
 
@@ -279,7 +288,8 @@ def with_decoded(spark: SparkSession, df: DataFrame, rank_file: bytes, ids: str
 def with_checked_tokens(spark: SparkSession, df: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
     """Add ids, the token ids of ``text``, and exact: whether they decode to the text again.
 
-    Both come from one Python worker per task.  Null texts count as empty.
+    Both come from one Python worker per task, which keeps nothing for the next
+    one: it may have other work to do.  Null texts count as empty.
     Existing columns of these names are replaced.
     """
     prepare_workers(spark)
@@ -289,13 +299,14 @@ def with_checked_tokens(spark: SparkSession, df: DataFrame, rank_file: bytes, te
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import numpy as np
 
-        from parcelmart.llm.bpe import text_encoder
+        from parcelmart.llm.bpe import FEW_CACHED_PIECES, TextEncoder
 
-        own = text_encoder(ranks.value)
+        own = TextEncoder(ranks.value, cached=FEW_CACHED_PIECES)
         for texts in batches:
             rows = [(np.frombuffer(ids, "<u4").astype("int32"), own.decode(ids) == (t or "").encode()) for t, ids in zip(texts, own.encode_all(texts), strict=True)]
             yield pd.DataFrame(rows, columns=["ids", "exact"])
-        own.forget()
+        del own
+        release_memory()
 
     out = df.withColumn("_encoded", encode(F.col(text)))
     return out.withColumns({c: F.col(f"_encoded.{c}") for c in ("ids", "exact")}).drop("_encoded")
@@ -321,7 +332,7 @@ def token_digests(spark: SparkSession, df: DataFrame, rank_file: bytes, text: st
             for ids in own.encode_all(texts):
                 rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-        own.forget()
+        release_memory()
 
     out = df.withColumn("_digest", digest(F.col(text)))
     return out.withColumns({c: F.col(f"_digest.{c}") for c in ("n_tokens", "ids_sha256", "decoded_sha256")}).drop("_digest")
