@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import held_out, prepare_workers
+from parcelmart.llm.common import held_out, prepare_workers, release_memory
 from parcelmart.sources.tables import read_table
 
 #: Byte positions per window at which filters start.
@@ -169,6 +169,7 @@ def with_language(spark: SparkSession, df: DataFrame, model: ByteNetwork | None,
         for texts in batches:
             labels, scores = shared.value.predict(list(texts))
             yield pd.DataFrame({"lang": labels, "p": scores})
+        release_memory()
 
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     out = df.withColumns({"_letters": has_letter, "_found": predict(F.col(text))})

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import broadcast_if_small, prepare_workers, stored
+from parcelmart.llm.common import broadcast_if_small, prepare_workers, release_memory, stored
 from parcelmart.llm.graphs import connected_components, sorted_groups
 from parcelmart.sources.tables import read_table
 
@@ -92,6 +92,7 @@ def with_signatures(spark: SparkSession, docs: DataFrame, width: int, text: str
                 found = shingles(t, width)
                 rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found), len(t or "")))
             yield pd.DataFrame(rows, columns=["n_shingles", "set_hash", "slots", "n_bytes"])
+        release_memory()
 
     return docs.select("doc_id", sign(F.col(text)).alias("s")).select("doc_id", "s.*")
 

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelmart.llm.common import broadcast_if_small, prepare_workers, stored
+from parcelmart.llm.common import broadcast_if_small, prepare_workers, release_memory, stored
 from parcelmart.llm.graphs import sorted_groups
 from parcelmart.sources.tables import read_table
 
@@ -184,6 +184,7 @@ def _segments_of(docs: DataFrame, length: int, anchor: int) -> DataFrame:
                     held, size = [], 0
         if held:
             yield table(held)
+        release_memory()
 
     return docs.mapInPandas(cut, _SEGMENT)
 
@@ -214,6 +215,7 @@ def _judged(docs: DataFrame, chosen: DataFrame, length: int, anchor: int) -> Dat
                 row, a, b = _runs(row, start)
                 yield pd.DataFrame({"segment": part["segment"].to_numpy()[row], "a": a, "b": b})
                 begin = stop
+        release_memory()
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
     cuts = texts.mapInPandas(cut, "anchor long, segment long, n int, copies long, before binary, behind binary")

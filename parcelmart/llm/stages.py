@@ -20,6 +20,8 @@ from parcelmart.llm.repeats import repeated_spans, without_spans
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: Rows up to which decisions are sent to all executors instead of shuffling the texts.
 SMALL_SIDE = 1_000_000
+#: Probability from which the language network overrules a document's own label.
+SURE = 0.95
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -32,11 +34,15 @@ def as_documents(keys: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Drop texts whose language cannot be told (no text or no letter in it); fill in missing lang values."""
+    """Drop texts whose language cannot be told (no text or no letter in it) and correct ``lang``.
+
+    Where the network is at least SURE of a text's language, ``lang`` becomes
+    that; elsewhere only missing values are filled in.
+    """
     own = docs.select(*COLUMNS)
     found = with_language(spark, own, train_language_model(own.where(~F.coalesce(held_out(), F.lit(False)))))
     known = found.where(F.col("lang_pred") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    return known.withColumn("lang", F.when(F.col("score") >= SURE, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
