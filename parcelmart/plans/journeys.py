@@ -48,12 +48,12 @@ def hub_transit_times(spark: SparkSession, root: str) -> DataFrame:
     scans = scans.filter(F.col("at").isNotNull() & (F.trim("to_hub") != "")).repartition("stt_piece_id").distinct()
     order = W.partitionBy("stt_piece_id").orderBy("at", "to_hub")
     legs = scans.withColumns({"from_hub": F.lag("to_hub").over(order), "_left": F.lag("at").over(order)}).filter(F.col("from_hub") != F.col("to_hub"))
-    hours = F.timestamp_diff("MICROSECOND", F.col("_left"), F.col("at")) / F.lit(3.6e9)
-    pieces = legs.withColumn("hours", hours).groupBy("stt_piece_id", "from_hub", "to_hub").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("hours").alias("hours"), F.max("hours").alias("longest")
+    # Whole microseconds: their sum does not depend on the order of rows.
+    pieces = legs.withColumn("taken", F.timestamp_diff("MICROSECOND", F.col("_left"), F.col("at"))).groupBy("stt_piece_id", "from_hub", "to_hub").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("taken").alias("taken"), F.max("taken").alias("longest")
     )
     return pieces.groupBy("from_hub", "to_hub").agg(
-        F.sum("n").alias("trips"), F.count(F.lit(1)).alias("pieces"), (F.sum("hours") / F.sum("n")).alias("mean_hours"), F.max("longest").alias("max_hours")
+        F.sum("n").alias("trips"), F.count(F.lit(1)).alias("pieces"), (F.sum("taken") / F.lit(3.6e9) / F.sum("n")).alias("mean_hours"), (F.max("longest") / F.lit(3.6e9)).alias("max_hours")
     )
 
 

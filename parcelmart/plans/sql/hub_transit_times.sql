@@ -7,5 +7,5 @@ WITH s AS (
   SELECT p, lag(loc) OVER o AS from_hub, loc AS to_hub, epoch_us(tm) - lag(epoch_us(tm)) OVER o AS us
   FROM s WHERE tm IS NOT NULL WINDOW o AS (PARTITION BY p ORDER BY tm, loc)
 )
-SELECT from_hub, to_hub, count(*) AS trips, count(DISTINCT p) AS pieces, avg(us / 3.6e9) AS mean_hours, max(us / 3.6e9) AS max_hours
+SELECT from_hub, to_hub, count(*) AS trips, count(DISTINCT p) AS pieces, sum(us) / 3.6e9 / count(*) AS mean_hours, max(us) / 3.6e9 AS max_hours
 FROM t WHERE from_hub <> to_hub GROUP BY 1, 2
