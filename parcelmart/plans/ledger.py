@@ -217,3 +217,35 @@ def agent_statement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly account statement of every drop-off agent."""
     t = Tables(spark, root)
     return agent_accounts(t.ledger_entry, t.waybill)
+
+
+#: Entries that charge or refund a booking, and the last statuses after which nothing is owed for it.
+CHARGE_TYPES = ("booking", "booking_adjustment", "booking_cancel", "booking_revert")
+CANCELLED_STATUSES = ("CANX", "CNX", "STT REMOVE")
+
+
+def charge_differences(waybill: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Waybill numbers whose charges differ from what is due, with both amounts.
+
+    Entries loaded twice count once.  They are summed per number before they
+    meet the numbers' current waybills.  A number whose booked amount is
+    unknown stays, with an unknown difference.
+    """
+    amount = F.coalesce(signed_amount("pg_trx_amount", "pg_trx_activity"), F.lit(0).cast(MONEY))
+    charges = ledger.filter(F.col("pg_trx_type").isin(*CHARGE_TYPES) & F.col("pg_trx_stt_no").isNotNull()).distinct()
+    charges = charges.groupBy(F.col("pg_trx_stt_no").alias("stt_no")).agg(F.count_if(F.col("pg_trx_type") == "booking").alias("bookings"), F.sum(amount).alias("charged"))
+    current = max_row_per_key(waybill.select("stt_no", "stt_updated_at", "stt_id", "pos_code", "last_status", "stt_total_amount"), "stt_no", ["stt_updated_at", "stt_id"])
+    due = F.when(F.col("last_status").isin(*CANCELLED_STATUSES), F.lit(0).cast(MONEY)).otherwise(F.col("stt_total_amount"))
+    rows = current.join(charges, "stt_no", "left").select(
+        "stt_no", "pos_code", "last_status",
+        F.coalesce("bookings", F.lit(0)).cast("bigint").alias("bookings"),
+        F.coalesce("charged", F.lit(0)).cast("decimal(28,2)").alias("charged"),
+        due.cast(MONEY).alias("due"),
+    ).withColumn("difference", (F.col("charged") - F.col("due")).cast("decimal(28,2)"))
+    return rows.filter(F.col("difference").isNull() | (F.col("difference") != 0))
+
+
+def booking_charge_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Waybills charged twice, wrongly or not at all, and cancelled ones that were never refunded."""
+    t = Tables(spark, root)
+    return charge_differences(t.waybill, t.ledger_entry)

@@ -3,8 +3,8 @@
 Each ``qa_sample`` row is a question with its candidate passages (``contexts``),
 gold flags and stand-in vectors for a base model ``a`` and a challenger ``b``.
 Everything runs as one job over all ``(model, query, passage)`` rows: cosine
-scores are array expressions in the JVM, ranks are windows over a query's own
-candidates (a handful of rows), and the metrics are grouped aggregates.
+scores and ranks are array expressions over a query's own candidates, inside
+its row, and the metrics are grouped aggregates.
 """
 
 from __future__ import annotations
@@ -38,39 +38,33 @@ RECALL_SWITCH_MARGIN = 0.05
 # --- scores and ranks --------------------------------------------------------------
 
 
-def candidate_scores_of(samples: DataFrame) -> DataFrame:
-    """One row per (model, query, context element) with the cosine score.
+def ranked_candidates(samples: DataFrame) -> DataFrame:
+    """One row per (model, query, context element) with its cosine ``score`` and ``rank``.
 
-    The contexts are exploded once and both models' scores computed in the same
-    projection, then unpivoted, so the samples are read once.
+    Ranks are 1-based by score descending, ties by passage id, NULL scores
+    last.  A sample holds all its candidates, so they are sorted inside its row
+    and nothing is shuffled.  ``needle`` is the entity that the question asks for.
     """
-    e = samples.select(
-        "query_id", *[q for _, q, _ in MODELS], F.posexplode("contexts").alias("pos", "c")
-    )
-    structs = [
-        F.struct(F.lit(m).alias("model"), cosine(F.col(q), F.col(f"c.{v}")).alias("score"))
-        for m, q, v in MODELS
-    ]
-    both = e.select(
-        "query_id",
-        "pos",
-        F.col("c.passage_id").alias("passage_id"),
-        F.col("c.title").alias("title"),
-        F.col("c.is_gold").alias("is_gold"),
-        F.inline(F.array(*structs)),
-    )
-    return both.select("model", "query_id", "pos", "passage_id", "title", "is_gold", "score")
 
+    def ranked(model: str, question: str, vector: str) -> Column:
+        def candidate(c: Column, pos: Column) -> Column:
+            score = cosine(F.col(question), c[vector])
+            return F.struct(
+                score.isNull().alias("unknown"), (-score).alias("order"), c["passage_id"].alias("passage_id"), pos.alias("pos"),
+                c["title"].alias("title"), c["is_gold"].alias("is_gold"), score.alias("score"),
+            )
 
-def ranked_candidates(samples: DataFrame) -> DataFrame:
-    """Scores with ``rank``: 1-based by score descending, ties by passage id, NULL scores last."""
-    scores = candidate_scores_of(samples)
-    order: list[Column] = [F.col("score").desc_nulls_last(), F.col("passage_id").asc(), F.col("pos").asc()]
-    return rank_rows(scores, ["model", "query_id"], order).withColumn("rank", F.col("rank").cast("int"))
+        return F.struct(F.lit(model).alias("model"), F.array_sort(F.transform("contexts", candidate)).alias("candidates"))
+
+    models = samples.select("query_id", needle().alias("needle"), F.inline(F.array(*[ranked(*m) for m in MODELS])))
+    rows = models.select("model", "query_id", "needle", F.posexplode("candidates").alias("place", "c"))
+    return rows.select(
+        "model", "query_id", "needle", "c.pos", "c.passage_id", "c.title", "c.is_gold", "c.score", (F.col("place") + 1).alias("rank")
+    )
 
 
 def candidate_scores(spark: SparkSession, root: str) -> DataFrame:
-    return candidate_scores_of(Tables(spark, root).qa_sample).select("model", "query_id", "passage_id", "is_gold", "score")
+    return ranked_candidates(Tables(spark, root).qa_sample).select("model", "query_id", "passage_id", "is_gold", "score")
 
 
 def candidate_ranks(spark: SparkSession, root: str) -> DataFrame:
@@ -90,27 +84,21 @@ def top_k_passages(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
 # --- per-query metrics -----------------------------------------------------------------
 
 
-def entity_needle(samples: DataFrame) -> DataFrame:
-    """``(query_id, needle)``: the first entity of the first sub-question, lower-cased."""
-    first = F.get(F.get(F.col("sub_questions"), 0)["entities"], 0)
-    return samples.select("query_id", F.lower(first).alias("needle")).filter(F.col("needle").isNotNull())
+def needle() -> Column:
+    """The first entity of the first sub-question, lower-cased."""
+    return F.lower(F.get(F.get(F.col("sub_questions"), 0)["entities"], 0))
 
 
-def target_ranks_of(samples: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
-    """Rank and score of the best candidate whose short title contains the needle."""
-    ranked = ranked if ranked is not None else ranked_candidates(samples)
-    needles = entity_needle(samples)
-    j = ranked.join(needles, "query_id", "inner")
-    title = F.lower(F.col("title"))
-    hit = title.contains(F.col("needle")) & (F.length(F.col("title")) < F.lit(TARGET_TITLE_MAX))
-    best = j.groupBy("model", "query_id").agg(
-        F.min(F.when(hit, F.struct(F.col("rank"), F.col("score")))).alias("_best")
-    )
-    return best.select(
-        "model", "query_id",
-        F.col("_best.rank").cast("int").alias("target_rank"),
-        F.col("_best.score").alias("target_score"),
-    )
+def best_target() -> Column:
+    """Aggregate: rank and score of the best candidate whose short title contains the needle."""
+    hit = F.lower("title").contains(F.col("needle")) & (F.length("title") < F.lit(TARGET_TITLE_MAX))
+    return F.min(F.when(hit, F.struct("rank", "score")))
+
+
+def target_ranks_of(samples: DataFrame) -> DataFrame:
+    """Rank and score of the target passage per model and query that names an entity."""
+    best = ranked_candidates(samples).filter(F.col("needle").isNotNull()).groupBy("model", "query_id").agg(best_target().alias("_best"))
+    return best.select("model", "query_id", F.col("_best.rank").alias("target_rank"), F.col("_best.score").alias("target_score"))
 
 
 def target_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +106,7 @@ def target_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_metrics_of(ranked: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Gold count, recall@k and gold-minus-distractor score separation per model and query."""
+    """Gold count, recall@k, gold-minus-distractor score separation and target rank per model and query."""
     gold = F.coalesce(F.col("is_gold"), F.lit(False))
     agg = ranked.groupBy("model", "query_id").agg(
         F.count_if(gold).cast("int").alias("gold"),
@@ -126,12 +114,13 @@ def query_metrics_of(ranked: DataFrame, k: int = TOP_K) -> DataFrame:
         F.count_if(gold & (F.col("rank") <= F.lit(k))).alias("_hits"),
         F.avg(F.when(gold, F.col("score"))).alias("_gold_mean"),
         F.avg(F.when(~gold, F.col("score"))).alias("_other_mean"),
+        best_target()["rank"].alias("target_rank"),
     )
     return agg.select(
         "model", "query_id", "gold",
         F.when(F.col("gold") > 0, F.col("_hits") / F.col("gold")).alias("recall_at_5"),
         (F.col("_gold_mean") - F.col("_other_mean")).alias("separation"),
-        "_others",
+        "_others", "target_rank",
     )
 
 
@@ -166,10 +155,7 @@ def model_macro_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_models_of(samples: DataFrame) -> DataFrame:
     """Per query: base minus challenger target rank, the challenger's votes and verdict."""
-    ranked = ranked_candidates(samples)
-    metrics = query_metrics_of(ranked).select("model", "query_id", "recall_at_5", "separation")
-    targets = target_ranks_of(samples, ranked).select("model", "query_id", "target_rank")
-    rows = metrics.join(targets, ["model", "query_id"], "left")
+    rows = query_metrics_of(ranked_candidates(samples))
 
     def pick(model: str, col: str) -> Column:
         return F.max(F.when(F.col("model") == F.lit(model), F.col(col))).alias(f"{col}_{model}")

@@ -165,3 +165,9 @@ def test_delivery_report_export_lands_in_its_date_folder(spark, sf001, tmp_path)
     assert len(files) == 1 and folder == "2021-10-26"
     header = open(files[0]).readline().strip()
     assert header == ";".join(reports.DELIVERY_COLUMNS)
+
+
+def test_candidates_are_ranked_without_a_shuffle(spark, sf001):
+    for job in (retrieval.candidate_ranks, retrieval.top_k_passages):
+        assert "Exchange" not in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert retrieval.compare_models(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1

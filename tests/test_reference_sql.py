@@ -13,6 +13,7 @@ MODULES = [
     "parcelmart.plans.ledger",
     "parcelmart.plans.corporate",
     "parcelmart.plans.journeys",
+    "parcelmart.plans.network",
     "parcelmart.plans.sla_changes",
     "parcelmart.plans.pieces",
     "parcelmart.plans.contacts",
