@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.functions.dates import month_label, ts_lit
+from parcelmart.functions.logistics import CANCELLED_STATUSES
 from parcelmart.functions.money import signed_amount, signed_amount_debit_or_negative
 from parcelmart.operators.merge import replace_by_key
 from parcelmart.operators.reshape import latest_per_key, max_row_per_key, pivot_mean
@@ -219,9 +220,8 @@ def agent_statement(spark: SparkSession, root: str) -> DataFrame:
     return agent_accounts(t.ledger_entry, t.waybill)
 
 
-#: Entries that charge or refund a booking, and the last statuses after which nothing is owed for it.
+#: Entries that charge or refund a booking.
 CHARGE_TYPES = ("booking", "booking_adjustment", "booking_cancel", "booking_revert")
-CANCELLED_STATUSES = ("CANX", "CNX", "STT REMOVE")
 
 
 def charge_differences(waybill: DataFrame, ledger: DataFrame) -> DataFrame:
