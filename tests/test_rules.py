@@ -1,8 +1,8 @@
-"""Deadlines, stuck flags, zones, scan order and reconciliation on hand-made rows."""
+"""Deadlines, stuck flags, zones, scan order, reconciliation and reported statuses on hand-made rows."""
 
 import datetime as dt
 
-from parcelmart.plans import logistics, pieces
+from parcelmart.plans import logistics, pieces, reports
 
 AS_OF = "2021-11-15 20:00:00"  # three o'clock on the 16th, local time
 
@@ -85,3 +85,22 @@ def test_reconciliation_keeps_missing_days_unknown(spark, tmp_path):
         (dt.date(2021, 11, 12), 1, None, None, None, None, None, None, None),
         (dt.date(2021, 11, 10), 2, 1, 1, 1, None, None, 2, 0),
     ]
+
+
+def test_latest_reported_status_over_all_reports(spark):
+    header = "STT No.,STTDate,Last Status,Fwd Area Dest"
+    files = {
+        # One waybill twice in the newest file: the later record counts, and older values fill no gaps.
+        "2021-10-27/20211027_a.csv": [header, "S1,05-Oct-2021 07:00,DEL,", 'S1,05-Oct-2021 08:00,POD,""', "Total,2,,"],
+        # An older file with other columns in another order; blank and missing numbers do not count.
+        "2021-10-26/20211026_a.csv": ["Last Status,STT No.,Origin", "STI,S1,AAA", "BKD,S2,BBB", "BKD, ,CCC", "BKD,,DDD", "Total,4,"],
+        "2021-10-25/20211025_a.csv": [header],
+    }
+    lines = [("landing/delivery_status/" + f, i, line) for f, text in files.items() for i, line in enumerate(text, 1)]
+    lines.append(("landing/other/20211028_a.csv", 1, header))
+    df = spark.createDataFrame(lines, "file_path string, line_no int, line string")
+    rows = {r.sttno: r for r in reports.latest_delivery_status(df).collect()}
+    assert set(rows) == {"S1", "S2"}
+    one, two = rows["S1"], rows["S2"]
+    assert (one.created_at, one.sttdate, one.laststatus, one.origin, one.reports) == (dt.date(2021, 10, 27), "05/10/21 08.00", "POD", None, 3)
+    assert (two.created_at, two.sttdate, two.laststatus, two.origin, two.reports) == (dt.date(2021, 10, 26), None, "BKD", "BBB", 1)
