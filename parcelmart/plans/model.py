@@ -1,13 +1,11 @@
 """Learned delivery-days estimate from delivered waybills.
 
 The label is the calendar days from booking to proof of delivery, known for
-delivered waybills.  :func:`delivery_features` builds one feature row per
-waybill (promised-days components, product, cities, islands, channel, weight,
-booking time and the booking's age at the reporting clock).  On the carrier's
-tables the delivery time barely depends on the lane or product; what it does
-depend on is the booking's age, because a recent booking can only have been
-delivered quickly so far.  The model is therefore the conditional median of
-the label per booking-age bucket, the predictor that minimises absolute error.
+delivered waybills.  On the carrier's tables the delivery time barely depends
+on the lane or product; what it does depend on is the booking's age, because a
+recent booking can only have been delivered quickly so far.  The model is
+therefore the conditional median of the label per booking-age bucket, the
+predictor that minimises absolute error.
 """
 
 from __future__ import annotations
@@ -16,56 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.functions import dates as D
-from parcelmart.plans.logistics import city_islands, lane_days_table, _estimate_product
+from parcelmart.plans.logistics import DEFAULT_AS_OF
 from parcelmart.sources.tables import Tables
 
-CATEGORICAL = ("product", "origin", "destination", "origin_island", "destination_island", "stt_booked_by_type", "source")
-
 #: Waybills with ``stt_id % HOLDOUT_MOD == 0`` are held out of training.
 HOLDOUT_MOD = 10
 
 
-def delivery_features(waybill: DataFrame, district: DataFrame, lane_estimate: DataFrame, as_of: str = "2021-11-15 20:00:00") -> DataFrame:
-    """One feature row per waybill (dimension lookups reduced to one value per key first)."""
-    o = district.groupBy(F.col("district_name").alias("_o")).agg(F.max("sla_origin").alias("sla_origin_days"))
-    d = district.groupBy(F.col("district_name").alias("_d")).agg(F.max("sla_destination").alias("sla_destination_days"))
-    lanes = (
-        lane_days_table(lane_estimate, "pos")
-        .groupBy("_lane_origin", "_lane_destination", "_lane_product")
-        .agg(F.max("_lane_days").alias("lane_days"))
-    )
-    isl = city_islands(district).groupBy("city_code").agg(F.min("island").alias("island"))
-    oi = isl.select(F.col("city_code").alias("_oi"), F.col("island").alias("origin_island"))
-    di = isl.select(F.col("city_code").alias("_di"), F.col("island").alias("destination_island"))
-    w = waybill.withColumn("_est", _estimate_product(F.col("product")))
-    j = (
-        w.join(o, w["origin_district"] == o["_o"], "left")
-        .join(d, w["destination_district"] == d["_d"], "left")
-        .join(
-            lanes,
-            (w["origin"] == lanes["_lane_origin"]) & (w["destination"] == lanes["_lane_destination"]) & (w["_est"] == lanes["_lane_product"]),
-            "left",
-        )
-        .join(oi, w["origin"] == oi["_oi"], "left")
-        .join(di, w["destination"] == di["_di"], "left")
-    )
-    so = F.coalesce(F.col("sla_origin_days"), F.lit(0)).cast("double")
-    sd = F.coalesce(F.col("sla_destination_days"), F.lit(0)).cast("double")
-    ld = F.coalesce(F.col("lane_days"), F.lit(0)).cast("double")
-    return j.select(
-        "stt_id",
-        *[F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in CATEGORICAL],
-        so.alias("sla_origin_days"),
-        sd.alias("sla_destination_days"),
-        ld.alias("lane_days"),
-        (so + sd + ld).alias("promised_days"),
-        F.coalesce(F.col("chargeable_weight"), F.lit(0.0)).alias("chargeable_weight"),
-        F.coalesce(F.col("piece_count"), F.lit(0)).cast("double").alias("piece_count"),
-        F.hour(D.shift_hours("stt_booked_at", D.LOCAL_OFFSET_HOURS)).cast("double").alias("booked_hour"),
-        F.dayofweek(D.shift_hours("stt_booked_at", D.LOCAL_OFFSET_HOURS)).cast("double").alias("booked_dow"),
-        (F.timestamp_diff("SECOND", F.col("stt_booked_at"), D.ts_lit(as_of)).cast("double") / F.lit(86400.0)).alias("age_days"),
-        D.day_diff("stt_booked_at", "stt_pod_date").cast("double").alias("label"),
-    )
+def booking_ages(waybill: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """``stt_id``, the booking's age in days at ``as_of``, and the delivery days (``label``) where known."""
+    age = F.timestamp_diff("SECOND", F.col("stt_booked_at"), D.ts_lit(as_of)).cast("double") / F.lit(86400.0)
+    return waybill.select("stt_id", age.alias("age_days"), D.day_diff("stt_booked_at", "stt_pod_date").cast("double").alias("label"))
 
 
 #: Booking-age bucket edges in days: dense over the first days, where a recent
@@ -97,9 +56,9 @@ def _bucket(col, edges: list[float]):
     return out
 
 
-def predict_delivery_days(waybill: DataFrame, district: DataFrame, lane_estimate: DataFrame, as_of: str = "2021-11-15 20:00:00") -> DataFrame:
+def predict_delivery_days(waybill: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """``(stt_id, predicted_days)`` for every waybill; trained on delivered, non-holdout rows."""
-    feats = delivery_features(waybill, district, lane_estimate, as_of)
+    feats = booking_ages(waybill, as_of)
     train = feats.filter(F.col("label").isNotNull() & (F.col("stt_id") % F.lit(HOLDOUT_MOD) != F.lit(0)))
     edges, medians, overall = fit_delivery_model(train)
     scored = feats.withColumn("_bucket", _bucket(F.col("age_days"), edges)).join(F.broadcast(medians), "_bucket", "left")
@@ -109,5 +68,4 @@ def predict_delivery_days(waybill: DataFrame, district: DataFrame, lane_estimate
 
 def delivery_days_model(spark: SparkSession, root: str) -> DataFrame:
     """Learn delivery days from delivered waybills and predict them for every waybill."""
-    t = Tables(spark, root)
-    return predict_delivery_days(t.waybill, t.district, t.lane_estimate)
+    return predict_delivery_days(Tables(spark, root).waybill)
