@@ -29,6 +29,8 @@ BASE, CHALLENGER = "a", "b"
 TOP_K = 5
 #: A title names the target entity only when it is shorter than this.
 TARGET_TITLE_MAX = 20
+#: Greatest size of the cluster centres that every executor gets for a nearest-passage search.
+CENTRE_BYTES = 64 * 1024 * 1024
 #: Characters of a title shown in the top-passage report.
 SHORT_TITLE = 50
 #: Recall gain that alone justifies switching models.
@@ -299,7 +301,8 @@ def nearest_passages(samples: DataFrame, k: int = TOP_K, clusters: int | None =
     """The ``k`` nearest pool passages per query by base-model cosine (inverted file).
 
     The whole pool is clustered with k-means on unit vectors into ``clusters``
-    groups (default: the square root of the pool's size).  Each query scans the
+    groups (default: the square root of the pool's size), at most as many as
+    ``CENTRE_BYTES`` can hold the centres of.  Each query scans the
     ``probes`` clusters whose centres are closest, and more where these hold
     fewer than ``k`` passages, so it gets ``k`` rows whenever the pool has them.
     Then it scans every other cluster whose radius allows a closer passage, so
@@ -315,7 +318,7 @@ def nearest_passages(samples: DataFrame, k: int = TOP_K, clusters: int | None =
     lengths = pool.groupBy(F.size("unit").alias("dim")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "dim").first()
     if lengths is None:
         return spark.createDataFrame([], "query_id bigint, rank int, passage_id bigint, score double")
-    c = clusters or max(1, int(math.sqrt(lengths["n"])))
+    c = max(1, min(clusters or int(math.sqrt(lengths["n"])), CENTRE_BYTES // (8 * lengths["dim"])))
     km = KMeans(k=c, seed=seed, maxIter=iterations, initMode="random", featuresCol="features", distanceMeasure="cosine")
     model = km.fit(pool.filter(F.size("unit") == lengths["dim"]).select(array_to_vector("unit").alias("features")))
     centers = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 import pandas as pd
 import pyarrow.parquet as pq
 
@@ -152,9 +153,12 @@ def test_centre_ranker_matches_brute_force(spark):
     assert df.select(F.get(centre_ranker(spark, centres, 1)("v"), 0).alias("c")).filter("c >= 0").count() == 40
 
 
-def test_nearest_passages_miss_none_beyond_the_first_clusters(spark):
+@pytest.mark.parametrize("centres", [44, 3])
+def test_nearest_passages_miss_none_beyond_the_first_clusters(spark, monkeypatch, centres):
+    from parcelmart.plans import retrieval
     from parcelmart.plans.retrieval import nearest_passages
 
+    monkeypatch.setattr(retrieval, "CENTRE_BYTES", centres * 8 * 8)
     # Made-up vectors without clusters of their own, so neighbours lie in many of them.
     rng = np.random.default_rng(4)
     pool, queries = rng.normal(size=(2000, 8)), rng.normal(size=(20, 8))
