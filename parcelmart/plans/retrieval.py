@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelmart.functions.vectors import cosine, dot, norm
-from parcelmart.operators.reshape import rank_rows
+from parcelmart.functions.vectors import cosine, norm
+from parcelmart.operators.reshape import top_k
+from parcelmart.operators.shelves import LEAST_SHELVES, foremost, search_shelves
 from parcelmart.session import reliable_checkpoint_dir, ship_package
 from parcelmart.sources.tables import Tables
 
@@ -31,6 +32,10 @@ TOP_K = 5
 TARGET_TITLE_MAX = 20
 #: Greatest size of the cluster centres that every executor gets for a nearest-passage search.
 CENTRE_BYTES = 64 * 1024 * 1024
+#: Greatest size of the vectors that a task of a nearest-passage search holds at once.
+SHELF_BYTES = 64 * 1024 * 1024
+#: Vectors and questions that are compared at once, and what rounding may take from a score.
+PIECE, QUESTIONS, SLACK = 4096, 1000, 1e-6
 #: Characters of a title shown in the top-passage report.
 SHORT_TITLE = 50
 #: Recall gain that alone justifies switching models.
@@ -240,11 +245,6 @@ def passage_pool(samples: DataFrame, vec_field: str = "vec_a") -> DataFrame:
     return first.select("passage_id", F.col("_first.vec").alias("vec"))
 
 
-def _unit(vec: Column) -> Column:
-    n = norm(vec)
-    return F.when((F.size(vec) > 0) & (n > 0), F.transform(vec, lambda x: x.cast("double") / n))
-
-
 def centre_ranker(spark: SparkSession, centers: np.ndarray, top: int, sizes: np.ndarray | None = None, least: int = 0):
     """Arrow UDF: ids of the centres with the greatest dot product, best first.
 
@@ -272,29 +272,59 @@ def centre_ranker(spark: SparkSession, centers: np.ndarray, top: int, sizes: np.
     return rank_centres
 
 
-def unread_centres(spark: SparkSession, centers: np.ndarray, edges: np.ndarray):
-    """Arrow UDF: ids of unread clusters that can hold a vector at least as close as ``score``.
+def nearest_on_shelf(k: int):
+    """Search of one shelf of vectors: the ``k`` nearest by cosine for each question, none below its ``bar``.
 
-    ``edges`` has the cosine of each cluster's farthest vector with its centre;
-    no vector of the cluster is closer than the centre's angle less that radius.
+    The vectors of a cluster are compared with many questions at once, but only
+    with those that can find a near enough one there: no vector of a cluster is
+    closer than its centre's angle less the cluster's radius.
     """
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast((np.ascontiguousarray(centers, dtype=np.float64), np.arccos(np.clip(edges, -1, 1))))
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def unread(units: pd.Series, read: pd.Series, scores: pd.Series) -> pd.Series:
-        m, radii = shared.value
-        out = []
-        for u, done, score in zip(units, read, scores):
-            if done[0] < 0:
-                out.append([])
-                continue
-            angles = np.arccos(np.clip(m @ np.asarray(u, dtype=np.float64), -1, 1)) - radii
-            able = np.flatnonzero(np.cos(np.maximum(angles, 0)) >= score - 1e-6)
-            out.append(np.setdiff1d(able, done).tolist())
-        return pd.Series(out)
-
-    return unread
+    def units(vectors: pd.Series) -> np.ndarray:
+        m = np.stack(vectors.to_numpy()).astype("float64")
+        return m / np.linalg.norm(m, axis=1, keepdims=True)
+
+    def load(stock: pd.DataFrame):
+        stock = stock.sort_values("cluster", kind="stable")
+        ids, vectors, cluster = stock["id"].to_numpy(), units(stock["vec"]), stock["cluster"].to_numpy()
+        cuts = np.flatnonzero(np.diff(cluster)) + 1
+        pieces = []
+        for start, end in zip([0, *cuts], [*cuts, len(ids)]):
+            for at in range(start, end, PIECE):
+                m = vectors[at : min(end, at + PIECE)]
+                centre = m.mean(axis=0)
+                centre /= max(np.linalg.norm(centre), 1e-300)
+                pieces.append((ids[at : at + len(m)], m, centre, np.arccos(np.clip((m @ centre).min(), -1, 1))))
+        centres, radii = np.array([p[2] for p in pieces]), np.array([p[3] for p in pieces])
+
+        def answer(asked: pd.DataFrame) -> pd.DataFrame:
+            return pd.concat([some(asked.iloc[at : at + QUESTIONS]) for at in range(0, len(asked), QUESTIONS)])
+
+        def some(asked: pd.DataFrame) -> pd.DataFrame:
+            q, bar = units(asked["vec"]), asked["bar"].to_numpy("float64") - SLACK
+            closest = np.cos(np.maximum(np.arccos(np.clip(q @ centres.T, -1, 1)) - radii, 0)) + SLACK
+            best = (np.zeros(0, "int64"), ids[:0], np.zeros(0))
+            for i in np.argsort(-closest.max(axis=0)):
+                own, m = pieces[i][:2]
+                able = np.flatnonzero(closest[:, i] >= bar)
+                scores = q[able] @ m.T
+                near = scores >= bar[able, None]
+                many = np.flatnonzero(near.sum(axis=1) > k)
+                if len(many):
+                    bar[able[many]] = np.partition(scores[many], -k, axis=1)[:, -k] - SLACK
+                    near[many] = scores[many] >= bar[able[many], None]
+                row, col = np.nonzero(near)
+                if len(row):
+                    # Summed one by one, so equal vectors have equal scores.
+                    exact = np.concatenate([(q[able[row[s : s + PIECE]]] * m[col[s : s + PIECE]]).sum(axis=1) for s in range(0, len(row), PIECE)])
+                    best = tuple(np.concatenate(x) for x in zip(best, (able[row], own[col], exact)))
+                    kept = foremost(*best, k)
+                    best = tuple(x[kept] for x in best)
+            return pd.DataFrame({"query_id": asked["id"].to_numpy()[best[0]], "passage_id": best[1], "score": best[2]})
+
+        return answer
+
+    return load
 
 
 def nearest_passages(samples: DataFrame, k: int = TOP_K, clusters: int | None = None, probes: int = 16, iterations: int = 5, seed: int = 7) -> DataFrame:
@@ -302,49 +332,65 @@ def nearest_passages(samples: DataFrame, k: int = TOP_K, clusters: int | None =
 
     The whole pool is clustered with k-means on unit vectors into ``clusters``
     groups (default: the square root of the pool's size), at most as many as
-    ``CENTRE_BYTES`` can hold the centres of.  Each query scans the
+    ``CENTRE_BYTES`` can hold the centres of.  Each query first looks into the
     ``probes`` clusters whose centres are closest, and more where these hold
-    fewer than ``k`` passages, so it gets ``k`` rows whenever the pool has them.
-    Then it scans every other cluster whose radius allows a closer passage, so
-    none is missed.
+    fewer than ``k`` passages.  The ``k``-th score found there is its bar: then
+    every cluster whose radius allows a passage above it is searched, so none is missed.
     Vectors are compared with vectors of their own length only.
+
+    What is sent between tasks grows with the queries and the pool, not with their pairs.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     spark = samples.sparkSession
     reliable_checkpoint_dir(spark)
-    pool = passage_pool(samples).select("passage_id", _unit(F.col("vec")).alias("unit")).filter(F.col("unit").isNotNull()).checkpoint(eager=True)
-    lengths = pool.groupBy(F.size("unit").alias("dim")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "dim").first()
+    usable = lambda vec: (F.size(vec) > 0) & (norm(vec) > 0)
+    pool = passage_pool(samples).filter(usable(F.col("vec"))).checkpoint(eager=True)
+    lengths = pool.groupBy(F.size("vec").alias("dim")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "dim").first()
     if lengths is None:
         return spark.createDataFrame([], "query_id bigint, rank int, passage_id bigint, score double")
-    c = max(1, min(clusters or int(math.sqrt(lengths["n"])), CENTRE_BYTES // (8 * lengths["dim"])))
+    dim = lengths["dim"]
+    c = max(1, min(clusters or int(math.sqrt(lengths["n"])), CENTRE_BYTES // (8 * dim)))
     km = KMeans(k=c, seed=seed, maxIter=iterations, initMode="random", featuresCol="features", distanceMeasure="cosine")
-    model = km.fit(pool.filter(F.size("unit") == lengths["dim"]).select(array_to_vector("unit").alias("features")))
+    model = km.fit(pool.filter(F.size("vec") == dim).select(array_to_vector("vec").alias("features")))
     centers = np.array([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
-    assigned = pool.withColumn("cluster", F.get(centre_ranker(spark, centers, 1)(F.col("unit")), 0)).checkpoint(eager=True)
-    sizes, edges = np.zeros(len(centers), "int64"), np.ones(len(centers))
-    listed = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(centers)], "cluster int, centre array<double>")
-    inside = assigned.join(F.broadcast(listed), "cluster").groupBy("cluster")
-    for r in inside.agg(F.count(F.lit(1)).alias("n"), F.min(dot(F.col("unit"), F.col("centre"))).alias("edge")).collect():
-        sizes[r["cluster"]], edges[r["cluster"]] = r["n"], r["edge"]
-
-    def best(scored: DataFrame) -> DataFrame:
-        ranked = rank_rows(scored, ["query_id"], [F.col("score").desc(), F.col("passage_id").asc()])
-        return ranked.filter(F.col("rank") <= F.lit(k)).select("query_id", F.col("rank").cast("int").alias("rank"), "passage_id", "score")
-
-    def scan(queries: DataFrame, clusters: str) -> DataFrame:
-        probed = queries.select("query_id", "qunit", F.explode(clusters).alias("cluster")).checkpoint(eager=True)
-        return probed.join(assigned, "cluster").select("query_id", "passage_id", dot(F.col("qunit"), F.col("unit")).alias("score"))
-
-    queries = samples.select("query_id", _unit(F.col("query_vec_a")).alias("qunit")).filter(F.col("qunit").isNotNull())
-    queries = queries.withColumn("read", centre_ranker(spark, centers, probes, sizes, k)(F.col("qunit"))).checkpoint(eager=True)
-    first = best(scan(queries, "read")).checkpoint(eager=True)
-    worst = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("worst"))
-    left = queries.join(worst, "query_id", "left").withColumn("worst", F.coalesce("worst", F.lit(-1.0)))
-    left = left.withColumn("unread", unread_centres(spark, centers, edges)(F.col("qunit"), F.col("read"), F.col("worst")))
-    return best(first.drop("rank").unionByName(scan(left, "unread")))
+    assigned = pool.select(F.col("passage_id").alias("id"), "vec", F.get(centre_ranker(spark, centers, 1)(F.col("vec")), 0).alias("cluster")).checkpoint(eager=True)
+
+    # Shelves of equal size hold whole clusters one after another; vectors of another length have shelves of their own.
+    sizes, places, spans, shelf = np.zeros(len(centers), "int64"), [], {}, 0
+    counts = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for length in [dim, *(-1 - i for i in counts if i < 0)]:
+        members = sorted(i for i in counts if (i >= 0 if length == dim else i == -1 - length))
+        total, before = sum(counts[i] for i in members), 0
+        room = max(1, min(SHELF_BYTES // (8 * length), -(-total // LEAST_SHELVES)))
+        for i in members:
+            places.append((i, counts[i], shelf * room + before, room, SHELF_BYTES // (8 * length)))
+            before += counts[i]
+        spans[length] = (shelf, shelf + (total - 1) // room)
+        shelf = spans[length][1] + 1
+    for i, n in counts.items():
+        if i >= 0:
+            sizes[i] = n
+    listed = spark.createDataFrame(places, "cluster int, n long, before long, room long, most long")
+    placed = assigned.join(F.broadcast(listed), "cluster").withColumn("place", F.pmod(F.xxhash64("id"), F.col("n")))
+    ranges = F.broadcast(spark.createDataFrame([(d, *s) for d, s in spans.items()], "dim int, first long, last long"))
+
+    answers = "query_id long, passage_id long, score double"
+    queries = samples.select(F.col("query_id").alias("id"), F.col("query_vec_a").alias("vec")).filter(usable(F.col("vec")))
+    probed = queries.select("id", "vec", F.lit(-1.0).alias("bar"), F.explode(centre_ranker(spark, centers, probes, sizes, k)(F.col("vec")).cast("array<long>")).alias("shelf"))
+    # The bar may come from a part of a very large cluster.
+    sampled = placed.filter(F.col("place") < F.col("most")).select("id", "vec", "cluster", F.col("cluster").cast("long").alias("shelf"))
+    first = search_shelves(sampled, probed, nearest_on_shelf(k), answers)
+    bars = top_k(first, ["query_id"], [F.col("score").desc()], k).filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bar"))
+
+    spread = queries.join(bars, "id", "left").withColumn("bar", F.coalesce("bar", F.lit(-1.0))).join(ranges, F.size("vec") == F.col("dim"))
+    everywhere = spread.select("id", "vec", "bar", F.explode(F.sequence("first", "last")).alias("shelf"))
+    shelved = placed.select("id", "vec", "cluster", F.floor((F.col("before") + F.col("place")) / F.col("room")).cast("long").alias("shelf"))
+    found = search_shelves(shelved, everywhere, nearest_on_shelf(k), answers)
+    best = top_k(found, ["query_id"], [F.col("score").desc(), F.col("passage_id").asc()], k)
+    return best.select("query_id", F.col("rank").cast("int").alias("rank"), "passage_id", "score")
 
 
 def nearest_passages_approx(spark: SparkSession, root: str) -> DataFrame:

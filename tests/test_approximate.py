@@ -167,3 +167,20 @@ def test_nearest_passages_miss_none_beyond_the_first_clusters(spark, monkeypatch
     found = {(r.query_id, r.rank): r.passage_id for r in nearest_passages(samples, k=5, probes=2).collect()}
     exact = np.argsort(-(queries @ (pool / np.linalg.norm(pool, axis=1, keepdims=True)).T), axis=1)[:, :5]
     assert found == {(q, i + 1): int(exact[q, i]) for q in range(20) for i in range(5)}
+
+
+def test_nearest_passages_list_no_pairs(spark):
+    from parcelmart.plans.retrieval import nearest_passages
+
+    # Made-up vectors without clusters of their own, and one passage vector that very many share.
+    rng = np.random.default_rng(5)
+    pool, queries = rng.normal(size=(3000, 8)), rng.normal(size=(600, 8))
+    pool[::3] = pool[0]
+    queries[0] = pool[0]
+    rows = [(q, queries[q].tolist(), [(p, pool[p].tolist()) for p in range(q * 5, q * 5 + 5)]) for q in range(600)]
+    samples = spark.createDataFrame(rows, "query_id long, query_vec_a array<double>, contexts array<struct<passage_id: long, vec_a: array<double>>>")
+    nearest = nearest_passages(samples, k=5)
+    found = {(r.query_id, r.rank): r.passage_id for r in nearest.collect()}
+    assert [found[0, i] for i in range(1, 6)] == [0, 3, 6, 9, 12] and len(found) == 3000
+    # No join makes a row for each query and passage, whose vectors an expression would then multiply.
+    assert "zip_with" not in nearest._jdf.queryExecution().executedPlan().toString()
