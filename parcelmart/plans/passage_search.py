@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelmart.operators.reshape import top_k
+from parcelmart.operators.shelves import LEAST_SHELVES, foremost, search_shelves
 from parcelmart.plans.embedding import embed_text
 from parcelmart.plans.retrieval import nearest_passages
 from parcelmart.session import scratch_path, ship_package
@@ -29,6 +30,8 @@ from parcelmart.sources.tables import Tables
 TOP = 5
 #: Saturation of repeated words and weight of a passage's length in the keyword score.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: Words of passages that a task of the keyword search holds at once.
+POSTINGS = 4_000_000
 #: Word buckets and vector length of the learned encoder, and passes over the corpus.
 BUCKETS, DIMENSIONS, PASSES = 1 << 15, 256, 4
 #: Buckets whose sums travel as one row.
@@ -53,11 +56,44 @@ def words(text: Column) -> Column:
     return F.transform(found, F.lower)
 
 
-def keyword_scores(questions: DataFrame, pool: DataFrame) -> DataFrame:
-    """query_id, passage_id and score of all pairs that share a word.
+def best_on_shelf(k: int):
+    """Search of one shelf of words with their passages and weights: the ``k`` greatest sums for each question."""
+
+    def load(stock: pd.DataFrame):
+        ids = np.unique(np.concatenate(stock["ids"].to_numpy()))
+        held = {w: (np.searchsorted(ids, i), s) for w, i, s in zip(stock["word"], stock["ids"], stock["weights"])}
+
+        def answer(asked: pd.DataFrame) -> pd.DataFrame:
+            out = []
+            for question, (query, terms) in enumerate(zip(asked["id"], asked["words"])):
+                own = [held[w] for w in terms if w in held]
+                if not own:
+                    continue
+                sums = np.zeros(len(ids))
+                for at, weights in own:
+                    sums[at] += weights
+                # The best passages of a rare word show how much the others need.
+                rare = min((at for at, _ in own if len(at) >= k), key=len, default=None)
+                bar = 0.0 if rare is None else np.partition(sums[rare], -k)[-k] - 1e-6
+                near = np.flatnonzero((sums > 0) & (sums >= bar))
+                scores = np.round(sums[near], 6)
+                best = foremost(np.zeros(len(near), "int8"), near, scores, k)
+                out.append((np.full(len(best), question), ids[near[best]], scores[best]))
+            at, passages, scores = (np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, "int64"), ids[:0], np.zeros(0))
+            return pd.DataFrame({"query_id": asked["id"].to_numpy()[at], "passage_id": passages, "score": scores})
+
+        return answer
+
+    return load
+
+
+def keyword_search(questions: DataFrame, pool: DataFrame, k: int = TOP) -> DataFrame:
+    """query_id, passage_id, score and rank of the ``k`` best passages for every question that share a word with it.
 
     ``questions`` has query_id and question, ``pool`` passage_id, title and text.
     Rare words count more, repeated ones ever less, and long passages less.
+    Passages are dealt to shelves; each shelf sends on its ``k`` best for a
+    question, so common words don't list all their passages for every question.
     """
     spark = pool.sparkSession
     path = scratch_path(spark, "word-postings")
@@ -67,19 +103,25 @@ def keyword_scores(questions: DataFrame, pool: DataFrame) -> DataFrame:
     ).write.parquet(path)
     postings = spark.read.parquet(path)
     n, mean = postings.select("passage_id", "length").distinct().agg(F.count(F.lit(1)), F.avg("length")).first()
+    shelves = max(LEAST_SHELVES, -(-postings.count() // POSTINGS))
     found = postings.where(F.col("word").isNotNull())
     held = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    asked = questions.select("query_id", F.explode(F.array_distinct(words(F.col("question")))).alias("word"))
+    asked = questions.select(F.col("query_id").alias("id"), F.array_distinct(words(F.col("question"))).alias("words"))
     rarity = F.log(1 + (F.lit(n) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weight = rarity * (SATURATION + 1) * F.col("f") / (F.col("f") + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.lit(mean)))
-    pairs = asked.join(held, "word").join(found, "word").select("query_id", "passage_id", weight.alias("s"))
-    return pairs.groupBy("query_id", "passage_id").agg(F.round(F.sum("s"), 6).alias("score"))
+    weighed = asked.select(F.explode("words").alias("word")).distinct().join(held, "word").join(found, "word")
+    weighed = weighed.select("word", F.struct("passage_id", weight.alias("s")).alias("p"), F.pmod(F.xxhash64("passage_id"), F.lit(shelves)).alias("shelf"))
+    stock = weighed.groupBy("shelf", "word").agg(F.collect_list("p").alias("p"))
+    stock = stock.select("shelf", F.lit(0).cast("long").alias("id"), "word", F.col("p.passage_id").alias("ids"), F.col("p.s").alias("weights"))
+    everywhere = asked.select("id", "words", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1).cast("long"))).alias("shelf"))
+    best = search_shelves(stock, everywhere, best_on_shelf(k), "query_id long, passage_id long, score double")
+    return top_k(best, ["query_id"], [F.col("score").desc(), F.col("passage_id").asc()], k)
 
 
 def keyword_passage_search(spark: SparkSession, root: str) -> DataFrame:
     """The five best passages of the whole pool for every question by keywords, marked where gold."""
     samples = Tables(spark, root).qa_sample
-    best = top_k(keyword_scores(samples, pool_texts(samples)), ["query_id"], [F.col("score").desc(), F.col("passage_id").asc()], TOP)
+    best = keyword_search(samples, pool_texts(samples))
     own = samples.select("query_id", F.explode("contexts").alias("c")).where("c.is_gold")
     gold = own.select("query_id", F.col("c.passage_id").alias("passage_id")).distinct().withColumn("is_gold", F.lit(True))
     marked = best.join(gold, ["query_id", "passage_id"], "left").withColumn("is_gold", F.coalesce("is_gold", F.lit(False)))
@@ -172,6 +214,7 @@ def learn_encoder(texts: DataFrame, text: str = "text", seed: int = 7) -> Learne
                 yield pd.DataFrame({"block": [block], "part": [total[block * BLOCK : (block + 1) * BLOCK].tobytes()]})
 
         sums = _summed(texts.mapInPandas(multiply, "block int, part binary"))
+        shared.destroy()
         encoder = LearnedEncoder(encoder.rarity, np.linalg.qr(sums)[0].astype("float32"))
     return encoder
 
