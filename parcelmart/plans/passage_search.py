@@ -109,7 +109,8 @@ def keyword_search(questions: DataFrame, pool: DataFrame, k: int = TOP) -> DataF
     asked = questions.select(F.col("query_id").alias("id"), F.array_distinct(words(F.col("question"))).alias("words"))
     rarity = F.log(1 + (F.lit(n) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weight = rarity * (SATURATION + 1) * F.col("f") / (F.col("f") + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.lit(mean)))
-    weighed = asked.select(F.explode("words").alias("word")).distinct().join(held, "word").join(found, "word")
+    # The postings are small as files only, too large to be sent whole to every task.
+    weighed = asked.select(F.explode("words").alias("word")).distinct().join(held.hint("merge"), "word").join(found.hint("merge"), "word")
     weighed = weighed.select("word", F.struct("passage_id", weight.alias("s")).alias("p"), F.pmod(F.xxhash64("passage_id"), F.lit(shelves)).alias("shelf"))
     stock = weighed.groupBy("shelf", "word").agg(F.collect_list("p").alias("p"))
     stock = stock.select("shelf", F.lit(0).cast("long").alias("id"), "word", F.col("p.passage_id").alias("ids"), F.col("p.s").alias("weights"))
