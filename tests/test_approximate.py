@@ -184,3 +184,26 @@ def test_nearest_passages_list_no_pairs(spark):
     assert [found[0, i] for i in range(1, 6)] == [0, 3, 6, 9, 12] and len(found) == 3000
     # No join makes a row for each query and passage, whose vectors an expression would then multiply.
     assert "zip_with" not in nearest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nearest_passages_send_the_pool_whole_to_no_task(spark):
+    from parcelmart.plans.retrieval import nearest_passages
+
+    def sent(node):
+        """Columns of all tables that the executed plan broadcast."""
+        if "QueryStage" in node.getClass().getSimpleName():
+            return sent(node.plan())
+        below = [s for i in range(node.children().size()) for s in sent(node.children().apply(i))]
+        if node.nodeName() != "BroadcastHashJoin":
+            return below
+        side = node.left() if "Left" in node.buildSide().toString() else node.right()
+        return [*below, side.schema().simpleString()]
+
+    # Made-up vectors.
+    rng = np.random.default_rng(6)
+    rows = [(q, rng.normal(size=4).tolist(), [(q * 5 + i, rng.normal(size=4).tolist()) for i in range(5)]) for q in range(20)]
+    samples = spark.createDataFrame(rows, "query_id long, query_vec_a array<double>, contexts array<struct<passage_id: long, vec_a: array<double>>>")
+    nearest = nearest_passages(samples, probes=2)
+    assert len(nearest.collect()) == 100
+    tables = sent(nearest._jdf.queryExecution().executedPlan().executedPlan())
+    assert tables and not [t for t in tables if "array" in t], tables
