@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -34,8 +34,8 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 POSTINGS = 4_000_000
 #: Word buckets and vector length of the learned encoder, and passes over the corpus.
 BUCKETS, DIMENSIONS, PASSES = 1 << 15, 256, 4
-#: Buckets whose sums travel as one row.
-BLOCK = 256
+#: Buckets whose sums travel as one row, and texts that a task multiplies with the encoder.
+BLOCK, TEXTS = 256, 50_000
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -156,35 +156,53 @@ class LearnedEncoder:
             out[i] = weights @ self.directions[at]
         return out
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the encoder as a new Parquet table, one row per word bucket."""
-        rows = pd.DataFrame({"bucket": np.arange(BUCKETS), "rarity": self.rarity, "direction": [d.tobytes() for d in self.directions.astype("<f4")]})
-        spark.createDataFrame(rows, "bucket int, rarity double, direction binary").write.parquet(path)
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LearnedEncoder:
-        rows = spark.read.parquet(path).orderBy("bucket").collect()
-        return cls(np.array([r.rarity for r in rows]), np.array([np.frombuffer(r.direction, "<f4") for r in rows]))
+        """The encoder that :func:`learn_encoder` saved at ``path``."""
+        rarity, directions = np.zeros(BUCKETS), np.zeros((BUCKETS, DIMENSIONS), "float32")
+        for r in spark.read.parquet(path).toLocalIterator():
+            rarity[r.bucket], directions[r.bucket] = r.rarity, np.frombuffer(r.direction, "<f4")
+        return cls(rarity, directions)
+
+
+_BLOCKS = "block int, part binary"
+
 
+def _put(m: np.ndarray, block: int, part: bytes) -> None:
+    m[int(block) * BLOCK : (int(block) + 1) * BLOCK] = np.frombuffer(part, "<f4").reshape(BLOCK, DIMENSIONS)
 
-def _summed(parts: DataFrame) -> np.ndarray:
-    """Sum of the partitions' partial matrices, which arrive in blocks of rows."""
+
+def _blocks(m: np.ndarray, which: Iterable[int]) -> Iterator[pd.DataFrame]:
+    for block in which:
+        yield pd.DataFrame({"block": [block], "part": [m[block * BLOCK : (block + 1) * BLOCK].astype("<f4").tobytes()]})
+
+
+def _orthonormal(parts: DataFrame) -> DataFrame:
+    """Orthonormal basis of the sum of partial matrices; all come as blocks of rows.
+
+    One task computes it: the matrix has the encoder's size, however large the corpus is.
+    """
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.sum([np.frombuffer(b, "<f4") for b in rows["part"]], axis=0, dtype="float64")
         return pd.DataFrame({"block": rows["block"].iloc[:1], "part": [total.astype("<f4").tobytes()]})
 
-    out = np.zeros((BUCKETS, DIMENSIONS))
-    for r in parts.groupBy("block").applyInPandas(add, "block int, part binary").collect():
-        out[r.block * BLOCK : (r.block + 1) * BLOCK] = np.frombuffer(r.part, "<f4").reshape(BLOCK, DIMENSIONS)
-    return out
+    def turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((BUCKETS, DIMENSIONS))
+        for rows in batches:
+            for block, part in zip(rows["block"], rows["part"]):
+                _put(sums, block, part)
+        yield from _blocks(np.linalg.qr(sums)[0], range(BUCKETS // BLOCK))
+
+    return parts.groupBy("block").applyInPandas(add, _BLOCKS).repartition(1).mapInPandas(turn, _BLOCKS)
 
 
-def learn_encoder(texts: DataFrame, text: str = "text", seed: int = 7) -> LearnedEncoder:
-    """Learn an encoder from the column ``text`` alone.
+def learn_encoder(texts: DataFrame, path: str, text: str = "text", seed: int = 7) -> None:
+    """Learn an encoder from the column ``text`` alone and save it as a new Parquet table, one row per word bucket.
 
-    The driver holds only the encoder: a row of DIMENSIONS numbers for each of
-    BUCKETS word buckets, however large the corpus is.
+    The encoder has a row of DIMENSIONS numbers for each of BUCKETS word buckets,
+    however large the corpus is.  It stays in files and tasks; the driver holds
+    only the buckets' rarity.
     """
     spark = texts.sparkSession
     ship_package(spark)
@@ -201,23 +219,42 @@ def learn_encoder(texts: DataFrame, text: str = "text", seed: int = 7) -> Learne
     n = np.zeros(BUCKETS + 1)
     for r in texts.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         n[r.bucket] = r.n
-    encoder = LearnedEncoder(np.log((n[BUCKETS] + 1) / (n[:BUCKETS] + 0.5)), np.random.default_rng(seed).normal(size=(BUCKETS, DIMENSIONS)))
+    rarity = np.log((n[BUCKETS] + 1) / (n[:BUCKETS] + 0.5))
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Every task gets the current directions first, then its texts; without any it draws the random ones to begin with."""
+        own, total = None, np.zeros((BUCKETS, DIMENSIONS), "<f4")
+        for rows in batches:
+            for block, part, t in zip(rows["block"], rows["part"], rows["text"]):
+                if own is None:
+                    first = np.random.default_rng(seed).normal(size=(BUCKETS, DIMENSIONS)) if part is None else np.zeros((BUCKETS, DIMENSIONS), "float32")
+                    own = LearnedEncoder(rarity, first)
+                if part is not None:
+                    _put(own.directions, block, part)
+                    continue
+                at, weights = own.row(t)
+                total[at] += np.outer(weights, weights @ own.directions[at])
+        yield from _blocks(total, np.flatnonzero(total.reshape(-1, BLOCK * DIMENSIONS).any(axis=1)))
+
+    shares = int(n[BUCKETS] // TEXTS) + 1
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long")))
+    dealt = texts.select(F.pmod(F.xxhash64("text"), F.lit(shares)).alias("share"), "text", F.lit(None).cast("int").alias("block"), F.lit(None).cast("binary").alias("part"))
+    directions = None
     for _ in range(PASSES):
-        shared = spark.sparkContext.broadcast(encoder)
+        rows = dealt if directions is None else dealt.unionByName(directions.withColumn("share", everywhere), allowMissingColumns=True)
+        placed = rows.repartition(shares, "share").sortWithinPartitions(F.col("block").asc_nulls_last())
+        made = scratch_path(spark, "encoder-directions")
+        _orthonormal(placed.mapInPandas(multiply, _BLOCKS)).write.parquet(made)
+        directions = spark.read.schema(_BLOCKS).parquet(made)
 
-        def multiply(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            own, total = shared.value, np.zeros((BUCKETS, DIMENSIONS), "<f4")
-            for rows in batches:
-                for t in rows["text"]:
-                    at, weights = own.row(t)
-                    total[at] += np.outer(weights, weights @ own.directions[at])
-            for block in np.flatnonzero(total.reshape(-1, BLOCK * DIMENSIONS).any(axis=1)):
-                yield pd.DataFrame({"block": [block], "part": [total[block * BLOCK : (block + 1) * BLOCK].tobytes()]})
+    def buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for block, part in zip(rows["block"], rows["part"]):
+                at = np.arange(block * BLOCK, (block + 1) * BLOCK)
+                yield pd.DataFrame({"bucket": at, "rarity": rarity[at], "direction": [d.tobytes() for d in np.frombuffer(part, "<f4").reshape(BLOCK, DIMENSIONS)]})
 
-        sums = _summed(texts.mapInPandas(multiply, "block int, part binary"))
-        shared.destroy()
-        encoder = LearnedEncoder(encoder.rarity, np.linalg.qr(sums)[0].astype("float32"))
-    return encoder
+    # Several small files: whoever loads the encoder gets it in parts.
+    directions.repartition(16, "block").mapInPandas(buckets, "bucket int, rarity double, direction binary").write.parquet(path)
 
 
 def search_with_encoder(samples: DataFrame, encoder: LearnedEncoder, k: int = TOP) -> DataFrame:
@@ -247,5 +284,5 @@ def learned_passage_search(spark: SparkSession, root: str, encoder_path: str | N
     samples = Tables(spark, root).qa_sample
     path = encoder_path or scratch_path(spark, "passage-encoder")
     texts = pool_texts(samples).select(F.concat_ws("\n", "title", "text").alias("text")).distinct()
-    learn_encoder(texts).save(spark, path)
+    learn_encoder(texts, path)
     return search_with_encoder(samples, LearnedEncoder.load(spark, path))

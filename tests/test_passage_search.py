@@ -1,6 +1,7 @@
 """The learned encoder: how well it finds gold passages, and what it does with other texts."""
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -34,6 +35,24 @@ def test_learned_search_beats_hashing_and_keeps_up_with_keywords(spark, data_roo
     assert vectors.shape == (5, 256) and np.isfinite(vectors).all() and not vectors[1:4].any()
 
 
+def test_learning_needs_little_memory_beside_the_encoder_where_it_is_started(spark, tmp_path):
+    # Made-up passages and questions.
+    rows = [(q, f"word{q}", [(q * 10 + i, f"title {i}", f"word{q} text{i * q}", i == 0) for i in range(10)]) for q in range(8)]
+    samples = spark.createDataFrame(rows, "query_id long, question string, contexts array<struct<passage_id: long, title: string, text: string, is_gold: boolean>>")
+    samples.write.parquet(str(tmp_path / "qa_sample.parquet"))
+    path = str(tmp_path / "encoder")
+    tracemalloc.start()
+    try:
+        found = learned_passage_search(spark, str(tmp_path), path)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    encoder = LearnedEncoder.load(spark, path)
+    assert peak < 2.5 * encoder.directions.astype("float32").nbytes
+    assert np.allclose(encoder.directions.T @ encoder.directions, np.eye(256), atol=1e-4)
+    assert {r.passage_id // 10 for r in found.where("rank = 1 and query_id = 3").collect()} == {3}
+
+
 def test_keyword_search_sends_on_only_the_best_passages(spark, tmp_path):
     # Made-up passages: a word that all share, one of half of them, and rare ones.
     text = lambda i: "common " * (i % 7 + 1) + "half " * (i % 2) + f"rare{i // 3}"
