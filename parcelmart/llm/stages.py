@@ -15,7 +15,7 @@ from parcelmart.llm.common import broadcast_if_small, held_out, stored
 from parcelmart.llm.decontamination import contamination
 from parcelmart.llm.language import UNDETERMINED, train_language_model, with_language
 from parcelmart.llm.near_duplicates import near_duplicates
-from parcelmart.llm.repeats import repeated_spans, without_spans
+from parcelmart.llm.repeats import WORDS, repeated_spans, without_spans
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: Rows up to which decisions are sent to all executors instead of shuffling the texts.
@@ -62,9 +62,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Remove long passages that occur more than once; a character that a cut would split goes as a whole."""
+    """Remove passages of at least 400 bytes or WORDS words that occur more than once.
+
+    A character that a cut would split goes as a whole.
+    """
     own = keyed(docs)
-    cut = without_spans(own.withColumnRenamed("doc_id", "_id").withColumnRenamed("_key", "doc_id"), repeated_spans(spark, as_documents(own)), as_text=True)
+    spans = repeated_spans(spark, as_documents(own), words=WORDS)
+    cut = without_spans(own.withColumnRenamed("doc_id", "_id").withColumnRenamed("_key", "doc_id"), spans, as_text=True)
     text = F.when(F.col("_cut.n_removed") > 0, F.col("_cut.kept")).otherwise(F.col("text"))
     out = cut.drop("doc_id").withColumn("text", text).withColumnRenamed("_id", "doc_id")
     return out.withColumn("n_chars", F.when(F.col("_cut.n_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(*COLUMNS)

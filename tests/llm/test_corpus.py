@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -170,6 +171,42 @@ def test_repeated_spans(spark, monkeypatch, segments):
     assert [found.get(i, set()) for i in range(len(texts))] == repeated_bytes(texts, 60)
 
 
+def repeated_word_bytes(texts, size):
+    """Bytes covered by strings of ``size`` words that also start elsewhere, by comparing them all."""
+    found, seen = [set() for _ in texts], {}
+    for i, t in enumerate(texts):
+        data = (t or "").encode()
+        words = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
+        for k in range(len(words) - size + 1):
+            part = words[k : k + size]
+            seen.setdefault(tuple(w.group() for w in part), []).append((i, part[0].start(), part[-1].end()))
+    for places in seen.values():
+        for i, a, b in places if len(places) > 1 else []:
+            found[i].update(range(a, b))
+    return found
+
+
+@pytest.mark.parametrize("stretch", [1 << 17, 100])
+def test_repeated_spans_of_words(spark, monkeypatch, stretch):
+    monkeypatch.setattr(repeats, "STRETCH", stretch)
+    text = prose(5, 300)
+    assert len(set(zip(text.split(), repeats.words_of(np.frombuffer(text.encode(), "uint8"))[0], strict=True))) == len(set(text.split()))
+    shared = prose(21, 40).split()
+    texts = [*ODD, *variants(3), *("\n ".join([prose(30 + k, 20), *shared[k : k + 9 + k % 4], prose(60 + k, 9)]) for k in range(12))]
+    found = {r.doc_id: {b for s in r.spans for b in range(s.a, s.b)} for r in repeats.repeated_spans(spark, frame(spark, texts), length=4000, words=10).collect()}
+    assert [found.get(i, set()) for i in range(len(texts))] == repeated_word_bytes(texts, 10)
+
+
+def test_stage_cuts_repeated_passages_of_few_bytes(spark):
+    passage = prose(22, 55, 90)
+    assert len(passage) < repeats.LENGTH
+    own = [prose(70 + k, 30, 90_000) for k in range(4)]
+    rows = [(k, f"{t} {passage if k else prose(80, 55, 90_000)} {t[::-1]}", "x", "y", 0) for k, t in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r.text for r in stages.cut_repeated_passages(spark, docs).collect()}
+    assert kept == {0: rows[0][1]} | {k: f"{own[k]}  {own[k][::-1]}" for k in (1, 2, 3)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults in made-up prose.
     rng = random.Random(6)
