@@ -197,6 +197,27 @@ def test_repeated_spans_of_words(spark, monkeypatch, stretch):
     assert [found.get(i, set()) for i in range(len(texts))] == repeated_word_bytes(texts, 10)
 
 
+def test_search_by_bytes_and_words_shuffles_the_texts_once(spark, monkeypatch):
+    plans, store, limit = [], repeats.stored, "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+
+    def stored(session, df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(session, df, name)
+
+    monkeypatch.setattr(repeats, "stored", stored)
+    monkeypatch.setattr(repeats, "SMALL_SIDE", 0)
+    spark.conf.set(limit, "-1")
+    try:
+        texts = [*ODD, *variants(4)]
+        found = {r.doc_id: {b for s in r.spans for b in range(s.a, s.b)} for r in repeats.repeated_spans(spark, frame(spark, texts), length=60, words=10).collect()}
+    finally:
+        spark.conf.set(limit, before)
+    by_bytes, by_words = repeated_bytes(texts, 60), repeated_word_bytes(texts, 10)
+    assert [found.get(i, set()) for i in range(len(texts))] == [a | b for a, b in zip(by_bytes, by_words, strict=True)]
+    assert sum(bool(re.search(r"Exchange hashpartitioning\(doc_id[^\n]*\n[^\n]*text#", p)) for p in plans) == 1
+
+
 def test_stage_cuts_repeated_passages_of_few_bytes(spark):
     passage = prose(22, 55, 90)
     assert len(passage) < repeats.LENGTH
